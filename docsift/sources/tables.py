@@ -36,11 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and output tables.
 
-    Taken from ``spark.checkpoint.dir``; jobs that write need it set.
+    ``spark.checkpoint.dir`` when set, else a folder under the SQL warehouse
+    (both are shared storage on a cluster).
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "docsift-work")
     return path
 
 
