@@ -164,3 +164,43 @@ def corpus_char_mapping(spark, data_dir):
     analysis = A.AnalysisRules.from_table(rules(spark, data_dir))
     docs = articles(spark, data_dir, "body").where(F.col("body").isNotNull())
     return docs.select(*KEY, analysis.mapping("html_standard")(F.col("body")).alias("text"))
+
+
+# --- reference SQL (DuckDB) for the jobs SQL can state --------------------------
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_FIELD_VALUES_SQL = """
+    fv AS (SELECT index_name, doc_type, doc_id, 'title' AS field, title AS v FROM articles
+           UNION ALL SELECT index_name, doc_type, doc_id, 'body', body FROM articles)"""
+
+
+def _tokens_sql(tokens: str, where: str = "TRUE") -> str:
+    return f"""
+WITH {_FIELD_VALUES_SQL.strip()},
+    t AS (SELECT index_name, doc_type, doc_id, field, {tokens} AS toks FROM fv WHERE v IS NOT NULL),
+    p AS (SELECT index_name, doc_type, doc_id, field, unnest(generate_series(0, len(toks) - 1)) AS pos,
+                 unnest(toks) AS term FROM t)
+SELECT index_name, doc_type, doc_id, field, pos::INTEGER AS pos, term FROM p WHERE {where}"""
+
+
+_WORDS = f"regexp_extract_all(v, {_sql_str(text.WORD)})"
+# Java's white space: space, line and paragraph separators except the no-break
+# spaces, plus tab, LF, VT, FF, CR and U+001C-U+001F.
+_JAVA_SPACE = r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}"
+
+TOKENS_STANDARD_SQL = _tokens_sql(_WORDS)
+TOKENS_LOWERCASED_SQL = _tokens_sql(f"list_transform({_WORDS}, lambda x: lower(x))")
+ANALYZE_STANDARD_SQL = TOKENS_LOWERCASED_SQL
+TOKENS_KEYWORD_SQL = _tokens_sql("CASE WHEN v = '' THEN []::VARCHAR[] ELSE [v] END")
+TOKENS_WHITESPACE_SQL = _tokens_sql(f"regexp_extract_all(v, {_sql_str('[^' + _JAVA_SPACE + ']+')})")
+TOKENS_LENGTH_FILTERED_SQL = _tokens_sql(_WORDS, f"length(term) BETWEEN {LENGTH_MIN} AND {LENGTH_MAX}")
+TOKENS_STOP_FILTERED_SQL = _tokens_sql(
+    f"list_transform({_WORDS}, lambda x: lower(x))",
+    "term NOT IN (SELECT source FROM analysis_rules WHERE kind = 'stopword' AND analyzer = 'en_stop')")
+TOKENS_PREFIXES_SQL = f"""
+WITH base AS ({_tokens_sql(_WORDS)})
+SELECT index_name, doc_type, doc_id, field, pos, left(term, n::INTEGER) AS term
+FROM base, LATERAL (SELECT unnest(generate_series(1, least(2, length(term)))) AS n)"""

@@ -162,13 +162,15 @@ def multi_index_union(spark: SparkSession, data_dir: str, pattern: str = "news-*
 
 # --- deletes ---------------------------------------------------------------------------
 
-IMPLAUSIBLE = (F.col("published_at").isNull() | (F.col("published_at") < ts("2000-01-01T00:00:00Z"))
-               | (F.col("published_at") >= ts("2030-01-01T00:00:00Z")))
+def implausible_publication() -> Column:
+    """Publication time missing, before 2000 or from 2030 on."""
+    return (F.col("published_at").isNull() | (F.col("published_at") < ts("2000-01-01T00:00:00Z"))
+            | (F.col("published_at") >= ts("2030-01-01T00:00:00Z")))
 
 
 def delete_by_query(spark: SparkSession, data_dir: str, query: Column | None = None) -> DataFrame:
     """Articles the query does not match (the surviving table)."""
-    q = IMPLAUSIBLE if query is None else query
+    q = implausible_publication() if query is None else query
     a = news.articles(spark, data_dir, "published_at")
     return a.where(~F.coalesce(q, F.lit(False))).select(*KEY)
 
@@ -334,3 +336,75 @@ def index_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     toks = tokenize_per_row(c, {f: f for f in fields}, analyzer_of, key=(*KEY,))
     return toks.groupBy(*KEY, "field", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+
+
+# --- reference SQL (DuckDB) for the jobs SQL can state --------------------------
+
+def _utc(s: str) -> str:
+    return f"TIMESTAMPTZ '{s.replace('T', ' ').replace('Z', '+00')}'"
+
+
+_KEY_ORDER = "index_name, doc_type, doc_id"
+SORT_FIELDS_SQL = f"""
+SELECT index_name, doc_type, doc_id,
+       row_number() OVER (ORDER BY published_at DESC NULLS LAST, views ASC NULLS LAST, {_KEY_ORDER}) AS rank
+FROM articles"""
+
+
+def _sort_mode_sql(reducer: str, values: str, direction: str) -> str:
+    return f"""
+WITH v AS (SELECT index_name, doc_type, doc_id,
+                  round({reducer}(list_filter({values}, lambda x: x IS NOT NULL)), 6) AS sort_value FROM articles)
+SELECT index_name, doc_type, doc_id, sort_value,
+       row_number() OVER (ORDER BY sort_value {direction} NULLS LAST, {_KEY_ORDER}) AS rank FROM v"""
+
+
+SORT_MODE_AVG_SQL = _sort_mode_sql("list_avg", "scores", "ASC")
+SORT_MODE_MAX_SQL = _sort_mode_sql("list_max", "scores", "ASC")
+SORT_MODE_MIN_SQL = _sort_mode_sql("list_min", "scores", "ASC")
+SORT_MODE_SUM_SQL = _sort_mode_sql("list_sum", "scores", "ASC")
+SORT_NESTED_SQL = _sort_mode_sql("list_avg", "list_transform(replies, lambda r: r.votes)", "DESC")
+NESTED_QUERY_SQL = f"""
+SELECT index_name, doc_type, doc_id FROM articles
+WHERE len(list_filter(replies, lambda r: r.votes >= 20 AND r.author IS NOT NULL
+                                         AND r.posted_at >= {_utc('2026-03-01T00:00:00Z')})) > 0"""
+OBJECT_FIELDS_SQL = """
+SELECT index_name, doc_type, doc_id, meta.source AS meta_source, meta.editor AS meta_editor,
+       meta.word_count AS meta_word_count,
+       coalesce(list_filter(list_transform(replies, lambda r: r.author), lambda x: x IS NOT NULL), []) AS replies_author,
+       coalesce(list_filter(list_transform(replies, lambda r: r.text), lambda x: x IS NOT NULL), []) AS replies_text,
+       coalesce(list_filter(list_transform(replies, lambda r: r.votes), lambda x: x IS NOT NULL), []) AS replies_votes,
+       coalesce(list_filter(list_transform(replies, lambda r: r.posted_at), lambda x: x IS NOT NULL), [])
+         AS replies_posted_at
+FROM articles"""
+HAS_CHILD_SQL = """
+SELECT a.index_name, a.doc_type, a.doc_id FROM articles a
+WHERE EXISTS (SELECT 1 FROM comments c WHERE c.index_name = a.index_name AND c.parent_id = a.doc_id
+              AND c.votes >= 100)"""
+HAS_PARENT_SQL = """
+SELECT c.index_name, c.doc_type, c.doc_id FROM comments c
+WHERE EXISTS (SELECT 1 FROM articles a WHERE a.index_name = c.index_name AND a.doc_id = c.parent_id
+              AND a.channel = 'breaking')"""
+INNER_HITS_SQL = """
+WITH kids AS (SELECT c.index_name, c.parent_id AS doc_id, c.doc_id AS comment_id, c.votes FROM comments c
+              WHERE EXISTS (SELECT 1 FROM articles a WHERE a.index_name = c.index_name AND a.doc_id = c.parent_id)),
+     s AS (SELECT index_name, doc_id, count(*) AS total, max(votes) AS max_votes FROM kids GROUP BY index_name, doc_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY votes DESC NULLS LAST, comment_id)
+                  AS rank FROM kids)
+SELECT a.index_name, a.doc_type, a.doc_id, r.rank::INTEGER AS rank, r.comment_id, r.votes, s.total, s.max_votes
+FROM r JOIN s USING (index_name, doc_id) JOIN articles a USING (index_name, doc_id) WHERE r.rank <= 3"""
+MULTI_INDEX_UNION_SQL = """
+SELECT index_name, doc_type, doc_id, NULL::VARCHAR AS parent_id, title AS text, published_at AS ts FROM articles
+WHERE index_name LIKE 'news-%' AND index_name IN (SELECT index_name FROM index_catalog)
+UNION ALL
+SELECT index_name, doc_type, doc_id, parent_id, text, posted_at FROM comments
+WHERE index_name LIKE 'news-%' AND index_name IN (SELECT index_name FROM index_catalog)"""
+DELETE_BY_QUERY_SQL = f"""
+SELECT index_name, doc_type, doc_id FROM articles
+WHERE NOT (published_at IS NULL OR published_at < {_utc('2000-01-01T00:00:00Z')}
+           OR published_at >= {_utc('2030-01-01T00:00:00Z')})"""
+DELETE_DOCUMENTS_SQL = """
+SELECT a.index_name, a.doc_type, a.doc_id FROM articles a
+WHERE NOT EXISTS (SELECT 1 FROM doc_actions d WHERE d.op = 'delete' AND d.doc_id = a.doc_id
+                  AND (d.index_name IS NULL OR d.index_name = a.index_name)
+                  AND (d.doc_type IS NULL OR d.doc_type = a.doc_type))"""

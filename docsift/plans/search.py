@@ -189,19 +189,21 @@ def documents_exist(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.join(held, "doc_id", "left").select("doc_id", F.coalesce("_held", F.lit(False)).alias("exists"))
 
 
-NAMED_FILTERS = {
-    "breaking": F.col("channel") == "breaking",
-    "untitled": F.col("title").isNull() | (F.col("title") == ""),
-    "unrated": F.col("rating").isNull(),
-    "discussed": F.size(F.col("replies")) >= 1,
-    "future": F.col("published_at") > ts("2026-07-01T00:00:00Z"),
-}
+def named_filters() -> dict[str, Column]:
+    """The default named filters of the count job."""
+    return {
+        "breaking": F.col("channel") == "breaking",
+        "untitled": F.col("title").isNull() | (F.col("title") == ""),
+        "unrated": F.col("rating").isNull(),
+        "discussed": F.size(F.col("replies")) >= 1,
+        "future": F.col("published_at") > ts("2026-07-01T00:00:00Z"),
+    }
 
 
 def named_doc_counts(spark: SparkSession, data_dir: str, filters: dict[str, Column] | None = None) -> DataFrame:
     """Counts of several named filters in one pass, as (name, doc_count) rows;
     a filter with an empty name is dropped."""
-    filters = {k: v for k, v in (filters or NAMED_FILTERS).items() if k}
+    filters = {k: v for k, v in (filters or named_filters()).items() if k}
     a = news.articles(spark, data_dir, "channel", "title", "rating", "replies", "published_at")
     counts = a.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(f"c{i}") for i, c in enumerate(filters.values())])
     stack = ", ".join(f"'{name}', c{i}" for i, name in enumerate(filters))
@@ -236,3 +238,82 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     order = [F.col("views").desc_nulls_last(), F.col("doc_type").asc(), F.col("doc_id").asc()]
     return top_per_group(a, ["index_name"], order, k).select(
         "index_name", F.col("rank").cast("int"), "doc_type", "doc_id", "views")
+
+
+# --- reference SQL (DuckDB) for the jobs SQL can state --------------------------
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _utc(s: str) -> str:
+    return f"TIMESTAMPTZ '{s.replace('T', ' ').replace('Z', '+00')}'"
+
+
+def bm25_title_sql(q: str) -> str:
+    """BM25 over lowercased standard title words, per index, for query q."""
+    words = f"regexp_extract_all(title, {_sql_str(text.WORD)})"
+    qwords = f"regexp_extract_all({_sql_str(q)}, {_sql_str(text.WORD)})"
+    return f"""
+WITH d AS (SELECT index_name, doc_type, doc_id, list_transform({words}, lambda x: lower(x)) AS t
+           FROM articles WHERE title IS NOT NULL),
+     d2 AS (SELECT *, len(t) AS dl FROM d WHERE len(t) > 0),
+     stats AS (SELECT index_name, count(*) AS n, avg(dl) AS avgdl FROM d2 GROUP BY index_name),
+     q AS (SELECT DISTINCT unnest(list_transform({qwords}, lambda x: lower(x))) AS term),
+     tf AS (SELECT d2.index_name, d2.doc_type, d2.doc_id, d2.dl, q.term,
+                   len(list_filter(d2.t, lambda x: x = q.term)) AS tf FROM d2 CROSS JOIN q),
+     df AS (SELECT index_name, term, count(*) FILTER (WHERE tf > 0) AS df FROM tf GROUP BY index_name, term)
+SELECT tf.index_name, tf.doc_type, tf.doc_id,
+       sum(ln(1 + (s.n - df.df + 0.5) / (df.df + 0.5)) * tf.tf * 2.2 / (tf.tf + 0.3 + 0.9 * tf.dl / s.avgdl)) AS score
+FROM tf JOIN df USING (index_name, term) JOIN stats s USING (index_name)
+WHERE tf.tf > 0 GROUP BY tf.index_name, tf.doc_type, tf.doc_id"""
+
+
+MATCH_SCORED_SQL = bm25_title_sql(MATCH_QUERY)
+SEARCH_SUMMARY_SQL = f"""
+WITH h AS ({MATCH_SCORED_SQL})
+SELECT count(*) AS total, coalesce(max(score), 0.0) AS max_score FROM h"""
+FLATTEN_HITS_SQL = f"""
+WITH h AS ({MATCH_SCORED_SQL})
+SELECT h.index_name, h.doc_type, h.doc_id, h.score, a.title, a.channel, a.views, a.published_at
+FROM h JOIN articles a USING (index_name, doc_type, doc_id)"""
+FACETED_SEARCH_SQL = f"""
+WITH h AS ({MATCH_SCORED_SQL})
+SELECT a.channel, count(*) AS doc_count, max(h.score) AS max_score
+FROM h JOIN articles a USING (index_name, doc_type, doc_id) WHERE a.channel IS NOT NULL
+GROUP BY a.channel ORDER BY doc_count DESC, a.channel LIMIT {FACET_SIZE}"""
+SEARCH_PAGE_SQL = f"""
+WITH h AS (SELECT h.*, a.title FROM ({MATCH_SCORED_SQL}) h JOIN articles a USING (index_name, doc_type, doc_id)
+           WHERE a.published_at >= {_utc(SEARCH_WINDOW[0])} AND a.published_at < {_utc(SEARCH_WINDOW[1])}),
+     r AS (SELECT *, row_number() OVER (ORDER BY score DESC, index_name, doc_type, doc_id) AS rank,
+                  count(*) OVER () AS total FROM h)
+SELECT rank::INTEGER AS rank, index_name, doc_type, doc_id, score, title, total FROM r
+WHERE rank > {PAGE_FROM} AND rank <= {PAGE_FROM + PAGE_SIZE}"""
+MATCH_ALL_SQL = "SELECT index_name, doc_type, doc_id, 1.0::DOUBLE AS score FROM articles"
+FILTER_SEARCH_SQL = f"""
+SELECT index_name, doc_type, doc_id FROM articles
+WHERE coalesce(channel = 'breaking' AND views >= 1000, FALSE)
+   OR coalesce(published_at >= {_utc('2026-03-01T00:00:00Z')} AND published_at < {_utc('2026-04-01T00:00:00Z')}
+               AND len(list_filter(scores, lambda x: x > 9.0)) > 0, FALSE)"""
+GET_DOCUMENTS_SQL = """
+SELECT index_name, doc_type, doc_id, 1.0::DOUBLE AS score FROM articles
+WHERE doc_id IN (SELECT parent_id FROM comments WHERE parent_id IS NOT NULL)"""
+DOCUMENTS_EXIST_SQL = """
+SELECT d.doc_id, d.doc_id IN (SELECT doc_id FROM articles) AS "exists"
+FROM (SELECT DISTINCT doc_id FROM doc_actions WHERE doc_id IS NOT NULL) d"""
+NAMED_DOC_COUNTS_SQL = f"""
+SELECT 'breaking' AS name, count(*) FILTER (WHERE channel = 'breaking') AS doc_count FROM articles
+UNION ALL SELECT 'untitled', count(*) FILTER (WHERE title IS NULL OR title = '') FROM articles
+UNION ALL SELECT 'unrated', count(*) FILTER (WHERE rating IS NULL) FROM articles
+UNION ALL SELECT 'discussed', count(*) FILTER (WHERE len(replies) >= 1) FROM articles
+UNION ALL SELECT 'future', count(*) FILTER (WHERE published_at > {_utc('2026-07-01T00:00:00Z')}) FROM articles"""
+SEARCH_AGGREGATIONS_SQL = """
+WITH t AS (SELECT DISTINCT index_name, doc_type, doc_id, unnest(tags) AS tag, views, rating FROM articles)
+SELECT tag, count(*) AS doc_count, avg(views) AS avg_views, max(rating) AS max_rating
+FROM t WHERE tag IS NOT NULL GROUP BY tag"""
+KEYWORD_SUBFIELD_SQL = """
+SELECT title, count(*) AS n_docs FROM articles WHERE title IS NOT NULL GROUP BY title HAVING count(*) >= 2"""
+TOP_K_SQL = """
+SELECT index_name, rank::INTEGER AS rank, doc_type, doc_id, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_name ORDER BY views DESC NULLS LAST, doc_type, doc_id) AS rank
+  FROM articles) WHERE rank <= 10"""
