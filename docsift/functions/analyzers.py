@@ -26,9 +26,25 @@ LANGUAGE_ANALYZED = ("en_us", "vi_vn")
 MAX_RULES = 100_000
 
 
+# A combining mark that does not continue a letter, digit or underscore run.
+# Only then can folding before tokenizing change the tokens (a token made of
+# marks alone would fold to an empty term), so only such rows take the slower
+# token-by-token path.
+LEADING_MARK = r"(?:^|[^\p{L}\p{M}\p{N}_])\p{M}"
+
+
+def _fold_then_tokenize(v: Column, fold, tokenize) -> Column:
+    """Positioned tokens of ``fold`` applied to each ``tokenize`` token, computed
+    by folding the whole text once where that gives the same tokens."""
+    fast = text.positioned(tokenize(fold(v)))
+    exact = text.map_terms(text.positioned(tokenize(v)), fold)
+    return F.when(v.rlike(LEADING_MARK), exact).otherwise(fast)
+
+
 def standard(v: Column) -> Column:
-    """Standard analyzer: standard words, lowercased."""
-    return text.map_terms(text.positioned(text.standard_tokens(v)), F.lower)
+    """Standard analyzer: standard words, lowercased (lowercasing never moves
+    a word boundary, so the text is lowercased once)."""
+    return text.positioned(text.standard_tokens(F.lower(v)))
 
 
 def simple(v: Column) -> Column:
@@ -38,7 +54,7 @@ def simple(v: Column) -> Column:
 
 def icu(v: Column) -> Column:
     """Multilingual preset: Han split per character, then Unicode folding."""
-    return text.map_terms(text.positioned(text.icu_tokens(v)), text.unicode_fold)
+    return _fold_then_tokenize(v, text.unicode_fold, text.icu_tokens)
 
 
 def autocomplete_index(v: Column) -> Column:
@@ -109,8 +125,7 @@ class AnalysisRules:
         """Custom analyzer: HTML strip, character mapping, standard tokenizer,
         lowercase and ASCII folding."""
         cleaned = self.mapping("html_standard")(markup.html_strip(v))
-        toks = text.positioned(text.standard_tokens(cleaned))
-        return text.map_terms(text.map_terms(toks, F.lower), text.ascii_fold)
+        return _fold_then_tokenize(cleaned, lambda c: text.ascii_fold(F.lower(c)), text.standard_tokens)
 
     def resolve(self, name: str | None) -> Analyzer:
         """An analyzer by its declared name."""

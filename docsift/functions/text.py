@@ -231,3 +231,4 @@ def expand_ngrams(ptoks: Column, min_gram: int, max_gram: int) -> Column:
                                                  g.getField("term").alias("term"),
                                                  g.getField("offset").alias("offset"))),
     ))
+
