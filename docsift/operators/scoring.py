@@ -65,12 +65,18 @@ def _term_test(term: str, prefix_match: bool):
 
 def score_single_query(docs: DataFrame, value: Column, analyzer: Callable[[Column], Column],
                        terms: list[str], prefix_match: bool = False,
-                       group_cols: tuple[str, ...] = ("index_name",), key=KEY) -> DataFrame:
+                       group_cols: tuple[str, ...] = ("index_name",), key=KEY,
+                       analyze_once: bool = False) -> DataFrame:
     """BM25 scores of the documents matching at least one of ``terms``.
 
     ``prefix_match`` counts a token as holding t when the token starts with t
     (index-time prefix expansion, evaluated without materializing prefixes).
     Returns (key..., score).
+
+    ``analyze_once``: for costly analyzers, the small per-document rows (key,
+    dl, tf per term) pass through one shuffle that the statistics and the
+    matches both read (Spark reuses the exchange), so the field is analyzed
+    once instead of once per branch.
     """
     empty = docs.sparkSession.createDataFrame([], ", ".join([f"{k} string" for k in key] + ["score double"]))
     if not terms:
@@ -83,6 +89,8 @@ def score_single_query(docs: DataFrame, value: Column, analyzer: Callable[[Colum
             for i, t in enumerate(terms)
         ],
     ).where(F.col("dl") > 0)
+    if analyze_once:
+        per_doc = per_doc.repartition(*key)
     stats = per_doc.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.avg("dl").alias("avgdl"),

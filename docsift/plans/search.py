@@ -65,7 +65,8 @@ def multi_match(spark: SparkSession, data_dir: str, q: str = MULTI_MATCH_QUERY)
     analysis = A.AnalysisRules.from_table(news.rules(spark, data_dir))
     terms = query_terms(spark, q, A.standard)
     title = score_single_query(news.articles(spark, data_dir, "title"), F.col("title"), A.standard, terms)
-    body = score_single_query(news.articles(spark, data_dir, "body"), F.col("body"), analysis.html_standard, terms)
+    body = score_single_query(news.articles(spark, data_dir, "body"), F.col("body"), analysis.html_standard, terms,
+                              analyze_once=True)
     return title.unionByName(body).groupBy(*KEY).agg(F.max("score").alias("score"))
 
 
