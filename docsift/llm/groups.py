@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 BUCKET_KEYS = 2 << 20
 
 
