@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,35 +28,56 @@ class Encoder:
     """Ids of a text from a byte-level tokenizer file.
 
     Such a tokenizer never joins a word to the white space after it. So ids are found for each word with the white space
-    before it, once, and put together; memory stays bounded.
+    before it, once, and put together. What is known is kept up to a limit, so memory stays bounded.
     """
 
+    LIMIT = 800_000
+
     def __init__(self, path: str, end: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks keep all cores busy already
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if max(self.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "<u4"
+        self.code = "H" if self.dtype == "<u2" else "I"
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        known, texts = self.known, [PIECE.findall(text or "") for text in texts]
-        if len(known) > 600_000:
-            known.clear()
-        new = list({piece for pieces in texts for piece in pieces} - known.keys())
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        self.before: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        for at in range(0, len(texts), 100):
+            pieces = [PIECE.findall(text or "") for text in texts[at:at + 100]]
+            ids = [list(map(self.known.get, some)) for some in pieces]
+            gaps = [[i for i, known in enumerate(some) if known is None] for some in ids]
+            self._learn({some[i] for some, missing in zip(pieces, gaps) for i in missing})
+            for some, found, missing in zip(pieces, ids, gaps):
+                for i in missing:
+                    found[i] = self.known[some[i]]
+                yield b"".join(found)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Pieces in use move on when the rest is forgotten."""
+        if len(self.known) > self.LIMIT:
+            self.before, self.known = self.known, {}
+        old = pieces & self.before.keys()
+        self.known.update((piece, self.before[piece]) for piece in old)
+        new = list(pieces - old)
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = array(self.code, found.ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str, end: int) -> Encoder:
+    """The encoder of this worker process: later tasks go on with what earlier ones know."""
+    return Encoder(path, end)
 
 
 def schema(dtype: str, length: int) -> pa.Schema:
     ids = pa.uint16() if dtype == "<u2" else pa.uint32()
-    return pa.schema([("input_ids", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("input_ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class SequenceWriter:
     """Packs token ids into sequences of one length and writes them in batches of equally many rows.
 
-    ``mask`` is 1 where a sequence holds an id and 0 in the padding at the end of the file.
+    ``mask`` is true where a sequence holds an id and false in the padding at the end of the file.
     """
 
     def __init__(self, out, dtype: str, length: int):
@@ -69,8 +93,8 @@ class SequenceWriter:
     def _flush(self, rows: int) -> None:
         flat = np.frombuffer(b"".join(self.waiting), self.dtype)
         size = min(len(flat), rows * self.length)
-        ids, mask = np.zeros(rows * self.length, self.dtype), np.zeros(rows * self.length, np.uint8)
-        ids[:size], mask[:size] = flat[:size], 1
+        ids, mask = np.zeros(rows * self.length, self.dtype), np.zeros(rows * self.length, bool)
+        ids[:size], mask[:size] = flat[:size], True
         for at in range(0, rows, ROWS):
             part = slice(at * self.length, (at + ROWS) * self.length)
             self.writer.write_batch(pa.record_batch([
@@ -104,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = 2
                 continue
             if sequences is None:
                 shard = batch["shard"][0].as_py()
-                encoder = Encoder(tokenizer, end)
+                encoder = encoder_of(tokenizer, end)
                 last = np.array([end], encoder.dtype).tobytes()
                 tokens_path, tokens_out = new_file(folder, "tokens.arrow")
                 documents_path, documents_out = new_file(folder, "documents.arrow")
@@ -168,8 +192,8 @@ class _ids:
         parts, have = [self.rest], len(self.rest)
         while have < n:
             batch = self.stream.read_next_batch()
-            ids, mask = (batch[name].flatten().to_numpy() for name in ("input_ids", "mask"))
-            parts.append(ids[: int(mask.sum())])
+            ids, mask = (batch[name].flatten() for name in ("input_ids", "mask"))
+            parts.append(ids.to_numpy()[: mask.true_count])
             have += len(parts[-1])
         flat = np.concatenate(parts) if len(parts) > 1 else self.rest
         self.rest = flat[n:]

@@ -82,13 +82,24 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     ``date`` is the capture date of the records. An empty table gives no files.
     """
 
+    def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every page as a compressed response: what is shuffled later is small and ready to be written."""
+        for batch in batches:
+            pages = [page | {"payload_bytes": len(page["payload"]), "record_type": "response",
+                             "payload_digest": hashlib.sha256(page["payload"]).hexdigest()} for page in batch.to_pylist()]
+            yield pa.record_batch({
+                "page_id": batch["page_id"], "url": batch["url"],
+                "payload_bytes": pa.array([page["payload_bytes"] for page in pages], pa.int64()),
+                "payload_digest": pa.array([page["payload_digest"] for page in pages], pa.string()),
+                "response": pa.array([gzip.compress(record(page, date), 6, mtime=0) for page in pages], pa.binary())})
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, at, keys, lines = None, 0, [], []
         for batch in batches:
             for page in batch.to_pylist():
                 if path is None:
                     path, out = new_file(folder, "warc.gz")
-                data = gzip.compress(record(page, date), 6, mtime=0)
+                data = page["response"] or gzip.compress(record(page, date), 6, mtime=0)
                 out.write(data)
                 keys.append(page["key"])
                 lines.append(json.dumps([page["key"], at, len(data)]))
@@ -111,16 +122,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                                "directory": [directory], "captures": [len(lines)]})
 
     html = F.coalesce("html", F.lit("")).cast("binary")
-    rows = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload"))
-            .withColumns({"payload_bytes": F.octet_length("payload").cast("long"),
-                          "payload_digest": F.sha2("payload", 256)}))
-    first = (rows.where(F.col("payload_bytes") >= LEAST_BYTES).groupBy("payload_digest")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload")).mapInArrow(
+        respond, "page_id long, url string, payload_bytes long, payload_digest string, response binary")
+    owners = pages.select(F.col("page_id").cast("long").alias("page_id"), html.alias("payload"))
+    first = (owners.where(F.octet_length("payload") >= LEAST_BYTES).groupBy(F.sha2("payload", 256).alias("payload_digest"))
              .agg(F.min("page_id").alias("first_id")))
     revisit = (F.col("payload_bytes") >= LEAST_BYTES) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     typed = rows.join(first, "payload_digest", "left").withColumns({
         "record_type": F.when(revisit, "revisit").otherwise("response"),
         "refers_to": F.when(revisit, F.col("first_id")),
-        "payload": F.when(~revisit, F.col("payload")),
+        "response": F.when(~revisit, F.col("response")),
         "key": url_key(F.col("url"))}).drop("first_id")
     placed = typed.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     return stored(placed.mapInArrow(write, FILES), "archives")

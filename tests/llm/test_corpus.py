@@ -50,7 +50,7 @@ def test_sequences_have_one_length_and_batches_one_size(spark):
         with open_file(file.tokens_path) as source:
             batches = list(pa.ipc.open_stream(source))
         assert {b.num_rows for b in batches[:-1]} <= {256}
-        assert batches[0].schema.types == [pa.list_(pa.uint16(), 16), pa.list_(pa.uint8(), 16)]
+        assert batches[0].schema.types == [pa.list_(pa.uint16(), 16), pa.list_(pa.bool_(), 16)]
         assert sum(sum(b["mask"].flatten().to_pylist()) for b in batches) == file.n_tokens
 
 
