@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsift.llm.storage import stored
+
 CHARS = r"A-Za-z0-9+/=_\-"
 CANDIDATE = rf"(?<![{CHARS}])(?=[A-Za-z+/=_\-]*[0-9])[{CHARS}]{{16,}}+"
 CONTEXT = 48
@@ -96,7 +98,8 @@ def find_secrets(docs: DataFrame, findings: DataFrame, path: Column | None = Non
             findings = findings.where(drawn < int(most / count * (1 << 30)))
         forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed)
         steps = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest])
-        model = steps.fit(findings.withColumns(features))
+        # Training reads its rows several times.
+        model = steps.fit(stored(findings.select("label", *(c.alias(name) for name, c in features.items())), "findings"))
         scored = (model.transform(found.withColumns(features))
                   .withColumn("probability", vector_to_array("probability")[1]))
     return scored.select("doc_id", "nth", "candidate", "before", "probability",

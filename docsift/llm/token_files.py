@@ -31,7 +31,7 @@ class Encoder:
     before it, once, and put together. What is known is kept up to a limit, so memory stays bounded.
     """
 
-    LIMIT = 800_000
+    LIMIT = 700_000
 
     def __init__(self, path: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks keep all cores busy already
@@ -41,9 +41,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for at in range(0, len(texts), 100):
-            pieces = [PIECE.findall(text or "") for text in texts[at:at + 100]]
+            pieces = [PIECE.findall(text or "") for text in texts.slice(at, 100).to_pylist()]
             ids = [list(map(self.known.get, some)) for some in pieces]
             gaps = [[i for i, known in enumerate(some) if known is None] for some in ids]
             self._learn({some[i] for some, missing in zip(pieces, gaps) for i in missing})
@@ -53,9 +53,11 @@ class Encoder:
                 yield b"".join(found)
 
     def _learn(self, pieces: set[str]) -> None:
-        """Pieces in use move on when the rest is forgotten."""
+        """Pieces that are still in use move on before the rest is forgotten."""
         if len(self.known) > self.LIMIT:
             self.before, self.known = self.known, {}
+        elif len(self.known) > self.LIMIT // 2:
+            self.before = {}
         old = pieces & self.before.keys()
         self.known.update((piece, self.before[piece]) for piece in old)
         new = list(pieces - old)
@@ -136,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = 2
                 fields = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
                 index = pa.ipc.new_stream(documents_out, fields)
             sizes = []
-            for ids in encoder.encode(batch["text"].to_pylist()):
+            for ids in encoder.encode(batch["text"]):
                 sequences.write(ids + last)
                 sizes.append(len(ids) // len(last) + 1)
             ends = total + np.cumsum(sizes, dtype=np.int64)

@@ -61,7 +61,7 @@ def test_piecewise_ids_equal_whole_texts(spark, data_root):
     marks = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "​", "　", "'s", "a", "é", "1", "!", "漢", "<|endoftext|>"]
     draw = random.Random(3)
     texts += ["".join(draw.choices(marks, k=draw.randint(0, 12))) for _ in range(3000)]
-    for text, ids in zip(texts, encoder.encode(texts)):
+    for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.string()))):
         want = plain.encode(text or "", add_special_tokens=False).ids
         assert ids == b"".join(i.to_bytes(2, "little") for i in want), repr(text)
 
