@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import markup, text
-from docsift.sources.tables import small_collect
+from docsift.sources.tables import config_rows
 
 Analyzer = Callable[[Column], Column]
 
@@ -23,7 +23,6 @@ Analyzer = Callable[[Column], Column]
 AUTOCOMPLETE_MAX_PREFIX = 20
 # Languages with their own analyzer; every other language falls back to the first.
 LANGUAGE_ANALYZED = ("en_us", "vi_vn")
-MAX_RULES = 100_000
 
 
 def standard(v: Column) -> Column:
@@ -73,8 +72,8 @@ class AnalysisRules:
 
     @staticmethod
     def from_table(rules: DataFrame) -> AnalysisRules:
-        rows = small_collect(rules.select("rule_id", "analyzer", "kind", "source", "target")
-                             .orderBy("rule_id"), MAX_RULES, "analysis rules")
+        rows = sorted(config_rows(rules.select("rule_id", "analyzer", "kind", "source", "target")),
+                      key=lambda r: r["rule_id"])
         maps: dict[str, list[tuple[str, str]]] = {}
         stops: dict[str, set[str]] = {}
         for r in rows:

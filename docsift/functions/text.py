@@ -17,20 +17,24 @@ from pyspark.sql import functions as F
 
 # Word boundaries approximating Unicode UAX #29 without lookaround: letter runs
 # (with marks) joined by ' . :, digit runs joined by ' . , ;, and underscores.
-WORD = r"(?:[\p{L}\p{M}]+(?:['.:][\p{L}\p{M}]+)*|\p{N}+(?:['.,;]\p{N}+)*|_+)+"
+# Possessive repeats keep the matcher's stack flat however long a word is.
+WORD = r"(?:[\p{L}\p{M}]++(?:['.:][\p{L}\p{M}]++)*+|\p{N}++(?:['.,;]\p{N}++)*+|_++)++"
+# The same words for regex engines without possessive repeats.
+PLAIN_WORD = WORD.replace("++", "+").replace("*+", "*")
 
 # Han ideograph ranges that the script-aware tokenizer cuts one character at a time.
 HAN = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
 _LM_NO_HAN = r"[\p{L}\p{M}&&[^" + HAN + r"]]"
 WORD_HAN_SPLIT = (
-    r"[" + HAN + r"]|(?:" + _LM_NO_HAN + r"+(?:['.:]" + _LM_NO_HAN + r"+)*"
-    r"|\p{N}+(?:['.,;]\p{N}+)*|_+)+"
+    r"[" + HAN + r"]|(?:" + _LM_NO_HAN + r"++(?:['.:]" + _LM_NO_HAN + r"++)*+"
+    r"|\p{N}++(?:['.,;]\p{N}++)*+|_++)++"
 )
 
 # White space for URL ends: Unicode white space, U+001C-U+001F and the no-break spaces.
 _URL_SPACE = r"\p{javaWhitespace}\x{85}\x{A0}\x{2007}\x{202F}"
 URL = r"https?://(?:[^" + _URL_SPACE + r"<>\"]*[^" + _URL_SPACE + r"<>\".,;!?)])?"
-EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*(?<=[A-Za-z])"
+# An address starts where its run of characters starts, or right after the last match.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+\-]))[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*(?<=[A-Za-z])"
 
 # Letter-to-ASCII replacements that canonical decomposition does not provide:
 # ligatures and letters with a stroke, as used by ASCII folding.
@@ -43,7 +47,7 @@ def _decomposition_table() -> tuple[str, str]:
     """Characters whose canonical decomposition, minus combining marks, is one
     different character; derived from the Unicode database of this Python."""
     src, dst = [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, 0x110000):
         ch = chr(cp)
         if 0xD800 <= cp <= 0xDFFF:
             continue
@@ -180,10 +184,27 @@ def ngrams(tok: Column, min_gram: int, max_gram: int) -> Column:
 
 # --- token filters: string -> string -----------------------------------------
 
+@lru_cache(maxsize=1)
+def _hangul_tables() -> tuple[str, str, str, str]:
+    """All Hangul syllables, and for each its leading consonant, vowel and final consonant (a space for none)."""
+    syllables = [chr(cp) for cp in range(0xAC00, 0xD7A4)]
+    letters = [unicodedata.normalize("NFD", s).ljust(3) for s in syllables]
+    return "".join(syllables), *("".join(x[i] for x in letters) for i in range(3))
+
+
+def _hangul_letters(c: Column) -> Column:
+    """Hangul syllables as their letters, so that composed and decomposed text are the same."""
+    src, *letters = _hangul_tables()
+    split = F.transform(F.split(c, ""), lambda ch: F.when(
+        ch.rlike(r"[\x{AC00}-\x{D7A3}]"), F.rtrim(F.concat(*(F.translate(ch, src, x) for x in letters)))).otherwise(ch))
+    return F.when(c.rlike(r"[\x{AC00}-\x{D7A3}]"), F.array_join(split, "")).otherwise(c)
+
+
 def ascii_fold(c: Column) -> Column:
     """Canonical decomposition with combining marks dropped, then the ligature
     and stroke-letter replacements; case is kept and Han stays."""
     src, dst = _decomposition_table()
+    c = _hangul_letters(c)
     out = F.regexp_replace(F.translate(c, src, dst), r"\p{M}", "")
     for k, v in FOLD_EXTRA_MULTI.items():
         out = F.replace(out, F.lit(k), F.lit(v))

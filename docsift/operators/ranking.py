@@ -13,24 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
+from docsift.sources.tables import stored
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Cut lineage when a checkpoint folder is configured, so the two passes of
-    a rank see the same partitioning even if a task is recomputed."""
-    sc = df.sparkSession.sparkContext
-    try:
-        has_dir = sc.getCheckpointDir() is not None
-    except Exception:
-        has_dir = False
-    return df.checkpoint(eager=True) if has_dir else df
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def number_partitions(df: DataFrame, name: str = "_row") -> DataFrame:
     """Add a 0-based, gap-free row number in the DataFrame's current partition
-    order (partition by partition, rows in their order inside each)."""
-    staged = _stable(df.withColumn("_mid", F.monotonically_increasing_id()))
+    order (partition by partition, rows in their order inside each). The rows are
+    written once: a second pass over the plan could divide them differently."""
+    staged = stored(df.withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     staged = staged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     counts = sorted((r["_pid"], r["n"]) for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())

@@ -45,13 +45,14 @@ def idf(n_docs: Column, df: Column) -> Column:
 def query_terms(spark: SparkSession, q: str | None, analyzer: Callable[[Column], Column],
                 max_len: int | None = None) -> list[str]:
     """Distinct terms of one query string, analyzed by the same expressions as
-    documents. The query is one string, so collecting its terms is bounded."""
+    documents. Terms that folding leaves empty match nothing. The query is one
+    string, so collecting its terms is bounded."""
     if q is None:
         return []
     row = spark.range(1).select(F.transform(analyzer(F.lit(q)), lambda t: t.getField("term")).alias("t")).first()
     seen: list[str] = []
     for t in row["t"] or []:
-        if t not in seen and (max_len is None or len(t) <= max_len):
+        if t and t not in seen and (max_len is None or len(t) <= max_len):
             seen.append(t)
     return seen
 

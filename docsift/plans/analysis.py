@@ -186,7 +186,7 @@ WITH {_FIELD_VALUES_SQL.strip()},
 SELECT index_name, doc_type, doc_id, field, pos::INTEGER AS pos, term FROM p WHERE {where}"""
 
 
-_WORDS = f"regexp_extract_all(v, {_sql_str(text.WORD)})"
+_WORDS = f"regexp_extract_all(v, {_sql_str(text.PLAIN_WORD)})"
 # Java's white space: space, line and paragraph separators except the no-break
 # spaces, plus tab, LF, VT, FF, CR and U+001C-U+001F.
 _JAVA_SPACE = r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}"

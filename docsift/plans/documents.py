@@ -16,10 +16,9 @@ from docsift.operators.ranking import global_rank, key_order, number_partitions,
 from docsift.operators.tokens import tokenize_per_row
 from docsift.plans.search import ts
 from docsift.sources import news
-from docsift.sources.tables import small_collect
+from docsift.sources.tables import config_rows
 
 EXPORT_PAGE_SIZE = 1000
-MAX_SPECS = 100_000
 
 
 # --- sorting -------------------------------------------------------------------
@@ -156,7 +155,7 @@ def multi_index_union(spark: SparkSession, data_dir: str, pattern: str = "news-*
         F.col("published_at").alias("ts"))
     coms = news.comments(spark, data_dir, "parent_id", "text", "posted_at").select(
         *KEY, "parent_id", "text", F.col("posted_at").alias("ts"))
-    return arts.unionByName(coms).join(F.broadcast(idx), "index_name", "left_semi").select(
+    return arts.unionByName(coms).join(idx, "index_name", "left_semi").select(
         *KEY, "parent_id", "text", "ts")
 
 
@@ -229,7 +228,7 @@ def mapping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared field: documents of its index and type, and how many hold a
     value. One aggregation per documents table computes every field at once."""
     specs = news.field_specs(spark, data_dir)
-    rows = small_collect(specs.select("doc_type", "field_path").distinct(), MAX_SPECS, "field specs")
+    rows = config_rows(specs.select("doc_type", "field_path").distinct())
     counted = []
     for doc_type, reader, fields in (("article", news.articles, news.ARTICLE_FIELDS),
                                      ("comment", news.comments, news.COMMENT_FIELDS)):
@@ -254,14 +253,13 @@ def mapping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spec_rows(spark, data_dir, doc_type: str):
     specs = news.field_specs(spark, data_dir).where(F.col("doc_type") == doc_type)
-    return small_collect(specs, MAX_SPECS, "field specs")
+    return config_rows(specs)
 
 
 def all_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catch-all text of each article: included string fields of its
     index's mapping, in declaration order, joined by single spaces."""
-    types = small_collect(news.type_specs(spark, data_dir).where(F.col("doc_type") == "article"),
-                          MAX_SPECS, "type specs")
+    types = config_rows(news.type_specs(spark, data_dir).where(F.col("doc_type") == "article"))
     enabled = sorted(r["index_name"] for r in types if r["all_enabled"])
     specs = _spec_rows(spark, data_dir, "article")
     excluded_parents = {(r["index_name"], r["field_path"]) for r in specs if r["include_in_all"] is False}

@@ -56,7 +56,7 @@ def autocomplete_search(spark: SparkSession, data_dir: str, q: str = AUTOCOMPLET
     terms = query_terms(spark, q, A.autocomplete_search, max_len=A.AUTOCOMPLETE_MAX_PREFIX)
     docs = news.articles(spark, data_dir, "title")
     if indexes is not None:
-        docs = docs.join(F.broadcast(indexes), "index_name", "left_semi")
+        docs = docs.join(indexes, "index_name", "left_semi")
     return score_single_query(docs, F.col("title"), A.icu, terms, prefix_match=True)
 
 
@@ -75,7 +75,7 @@ def multilingual_search(spark: SparkSession, data_dir: str, q: str = MULTILINGUA
     analyzes with its language analyzer (all resolve to the multilingual
     preset) and keeps its own statistics."""
     idx = news.v1_indexes(spark, data_dir)
-    docs = news.articles(spark, data_dir, "title").join(F.broadcast(idx), "index_name", "left_semi")
+    docs = news.articles(spark, data_dir, "title").join(idx, "index_name", "left_semi")
     terms = query_terms(spark, q, A.language_analyzer("en_us"))
     return score_single_query(docs, F.col("title"), A.language_analyzer("en_us"), terms)
 
@@ -253,8 +253,8 @@ def _utc(s: str) -> str:
 
 def bm25_title_sql(q: str) -> str:
     """BM25 over lowercased standard title words, per index, for query q."""
-    words = f"regexp_extract_all(title, {_sql_str(text.WORD)})"
-    qwords = f"regexp_extract_all({_sql_str(q)}, {_sql_str(text.WORD)})"
+    words = f"regexp_extract_all(title, {_sql_str(text.PLAIN_WORD)})"
+    qwords = f"regexp_extract_all({_sql_str(q)}, {_sql_str(text.PLAIN_WORD)})"
     return f"""
 WITH d AS (SELECT index_name, doc_type, doc_id, list_transform({words}, lambda x: lower(x)) AS t
            FROM articles WHERE title IS NOT NULL),

@@ -21,7 +21,6 @@ ARTICLE_FIELDS = ("title", "body", "lang", "tags", "channel", "views", "rating",
 COMMENT_FIELDS = ("parent_id", "author", "text", "votes", "posted_at", "ip_hash")
 # The catalog lists one row per index; it is configuration, bounded by the
 # number of indexes, so joining it by broadcast is safe.
-MAX_CATALOG_ROWS = 10_000
 
 
 def articles(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -65,7 +64,7 @@ def keystrokes(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_language(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """Articles with ``lang_code``, the language of their index in the catalog."""
     langs = catalog(spark, data_dir).select("index_name", F.col("lang").alias("lang_code"))
-    return articles(spark, data_dir, *cols).join(F.broadcast(langs), "index_name", "left")
+    return articles(spark, data_dir, *cols).join(langs, "index_name", "left")
 
 
 def v1_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,21 +36,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for intermediate and output tables.
-
-    ``spark.checkpoint.dir`` when set, else a folder under the SQL warehouse
-    (both are shared storage on a cluster).
-    """
+    """The cluster-wide folder for intermediate and output tables, from
+    ``spark.checkpoint.dir``. Without it a session on one machine gets a
+    temporary folder; a cluster needs the setting."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "docsift-work")
+        if not (spark.sparkContext.master or "").startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="docsift-")
     return path
 
 
-def small_collect(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a configuration table (analyzer rules, specs) after checking that
-    it is small; such tables describe the schema, not the documents."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to collect it")
-    return rows
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df written once as Parquet and read back, so that later steps
+    see exactly the same rows, also after lost executors."""
+    folder = os.path.join(shared_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def config_rows(df: DataFrame) -> list:
+    """The distinct rows of a configuration table (analyzer rules, declared
+    fields). They describe mappings and do not grow with the documents."""
+    return df.distinct().collect()

@@ -46,13 +46,16 @@ def _scalar(val, ftype):
         raise Bad
     if ftype == "date":
         if isinstance(val, str):
-            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})", val):
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)", val):
                 return dt.datetime.fromisoformat(val).astimezone(dt.timezone.utc)
             if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", val):
                 return dt.datetime.fromisoformat(val + "T00:00:00+00:00")
             raise Bad
         if isinstance(val, int) and not isinstance(val, bool):
-            return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=val)
+            try:
+                return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=val)
+            except OverflowError:
+                raise Bad from None
         raise Bad
     if ftype in ("text", "keyword", "completion"):
         if isinstance(val, str):
@@ -68,7 +71,7 @@ def _scalar(val, ftype):
 def type_line(body: dict, fields: dict, type_policy: str):
     """fields: path -> (type, multi, dynamic). Returns (values, bad paths,
     strict paths, unmapped dict)."""
-    values, bad, strict, unmapped = {}, [], [], {}
+    values, bad, strict, found = {}, [], [], {}
     top = {p: f for p, f in fields.items() if "." not in p}
     for path, (ftype, multi, dyn) in top.items():
         val = body.get(path)
@@ -101,21 +104,23 @@ def type_line(body: dict, fields: dict, type_policy: str):
             values[path] = [one(v) for v in val] if isinstance(val, list) else [one(val)]
         else:
             values[path] = one(val)
-        if ftype == "object" and isinstance(val, dict):
+        if ftype in ("object", "nested"):
             policy = dyn or type_policy
-            for k, x in val.items():
-                if k not in children:
-                    if policy == "strict":
-                        strict.append(f"{path}.{k}")
-                    else:
-                        unmapped[f"{path}.{k}"] = x
+            for inner in val if isinstance(val, list) else [val]:
+                for k, x in inner.items() if isinstance(inner, dict) else ():
+                    if k not in children:
+                        if policy == "strict":
+                            strict.append(f"{path}.{k}")
+                        else:
+                            found.setdefault(f"{path}.{k}", []).append(x)
     for k, x in body.items():
         if k not in top:
             if type_policy == "strict":
                 strict.append(k)
             else:
-                unmapped[k] = x
-    return values, bad, strict, unmapped
+                found.setdefault(k, []).insert(0, x)
+    # a key met more than once keeps all its values
+    return values, bad, strict, {k: x[0] if len(x) == 1 else x for k, x in found.items()}
 
 
 def load(lines: list[dict], types: dict, fields: dict):

@@ -1,5 +1,7 @@
 """Hand-worked analysis cases."""
 
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,36 @@ def test_url_email_tokens(spark):
 
 def test_whitespace_keeps_no_break_space(spark):
     assert _one(spark, text.whitespace_tokens, "a b c\td e") == ["a b", "c", "d", "e"]
+
+
+LONG_WORDS = ["a1" * 50_000, "a." * 50_000 + "b", "é" * 100_000, "亷a1_" * 20_000]
+
+
+@pytest.mark.parametrize("analyzer", [A.standard, A.simple, A.icu, A.AnalysisRules().html_standard])
+def test_very_long_words(spark, analyzer):
+    df = spark.createDataFrame([(w,) for w in LONG_WORDS], "v string")
+    assert all(r[0] > 0 for r in df.select(F.size(analyzer(F.col("v")))).collect())
+
+
+def test_addresses_in_long_runs(spark):
+    assert len(_one(spark, text.url_email_tokens, "ab.1" * 20_000)) > 0
+    assert _one(spark, text.url_email_tokens, "x@y.com1@z.org, (q@w.de)") == ["x@y.com", "1@z.org", "q@w.de"]
+
+
+def test_hangul_folds_alike_in_both_forms(spark):
+    word = "\uac00\uac01 \ud7a3x"
+    assert _terms(spark, A.icu, word) == _terms(spark, A.icu, unicodedata.normalize("NFD", word))
+    assert _one(spark, text.ascii_fold, "\U0001109a") == "\U00011099"  # decomposes into itself and a mark
+
+
+@pytest.mark.parametrize("value, expected", [
+    ("if x<y then <br> foo > bar", "if x foo > bar"),
+    ("a<br>b<p class='x'>c</P>d<b>e</b><pre>f", "a\nb\nc\ndef"),
+    ("<<b>p>q", "<p>q"),
+    ("1 < 2 <!-- x <br> --> 3<script>a<b></script>4", "1 < 2  34"),
+    ("&#0000000039;&#x00000027;&#xFEFF;&#99999999999;&#xD800;", "''\ufeff&#99999999999;&#xD800;"),
+    ("", ""),
+    (None, None),
+])
+def test_html_in_one_pass(spark, value, expected):
+    assert _one(spark, markup.html_strip, value) == expected

@@ -35,3 +35,10 @@ def test_sort_modes_on_arrays(spark):
     assert order("max") == "FBCADE"
     assert order("min") == "AFBCDE"
     assert order("sum") == "FCABDE"
+
+
+def test_ranks_of_a_million_rows(spark):
+    rows = spark.range(1_000_000).select("id", F.xxhash64("id").alias("h"))
+    ranks = global_rank(rows, [F.col("h").asc(), F.col("id").asc()])
+    got = ranks.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(got) == (1_000_000, 1, 1_000_000)
