@@ -8,7 +8,7 @@ table, which is small, fixed configuration (see :class:`AnalysisRules`).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +63,23 @@ def language_analyzer(lang_code: str | None) -> Analyzer:
     return icu
 
 
+def chain(char_filters: Iterable[Callable[[Column], Column]], tokenizer: Callable[[Column], Column],
+          token_filters: Iterable[Callable[[Column], Column]]) -> Analyzer:
+    """An analyzer from any character filters (text to text), a tokenizer (text to
+    tokens) and token filters (positioned tokens to positioned tokens), applied
+    in the order given. Filters never renumber positions."""
+    char_filters, token_filters = tuple(char_filters), tuple(token_filters)
+
+    def analyze(v: Column) -> Column:
+        for f in char_filters:
+            v = f(v)
+        tokens = text.positioned(tokenizer(v))
+        for f in token_filters:
+            tokens = f(tokens)
+        return tokens
+    return analyze
+
+
 @dataclass(frozen=True)
 class AnalysisRules:
     """Character-mapping rules per analyzer and stop-word lists per name."""

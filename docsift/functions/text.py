@@ -216,6 +216,14 @@ def unicode_fold(c: Column) -> Column:
     return ascii_fold(F.lower(c))
 
 
+def fold_keeping_original(ptoks: Column) -> Column:
+    """ASCII folding of positioned tokens; where it changes a term, the original stays beside it."""
+    def both(t: Column) -> Column:
+        folded = F.struct(t.getField("pos").alias("pos"), ascii_fold(t.getField("term")).alias("term"))
+        return F.array_distinct(F.array(folded, t))
+    return F.flatten(F.transform(ptoks, both))
+
+
 # --- positioned tokens ---------------------------------------------------------
 
 def positioned(tokens: Column) -> Column:

@@ -14,7 +14,7 @@ Two execution paths:
   ``dl`` and one ``tf`` per query term inside the row (no token explode). The
   only shuffle is the partial aggregation of per-index statistics, which is
   broadcast back (one row per index).
-* :func:`score_terms_table` ranks many queries at once against a prebuilt terms
+* :func:`score_published_terms` ranks one query against the published terms
   table ``(key, field, term, tf, dl)``, joining on ``term``; only rows of query
   terms take part, and Parquet pushes the term filter into the scan.
 """
@@ -30,8 +30,6 @@ from docsift import KEY
 
 K1 = 1.2
 B = 0.75
-# Above this many distinct query terms the terms side is shuffled instead of broadcast.
-BROADCAST_TERMS_LIMIT = 200_000
 
 
 def bm25_term(idf: Column, tf: Column, dl: Column, avgdl: Column) -> Column:
@@ -111,29 +109,19 @@ def score_single_query(docs: DataFrame, value: Column, analyzer: Callable[[Colum
     return joined.select(*key, score.alias("score"))
 
 
-def field_statistics(terms: DataFrame, key=KEY) -> DataFrame:
-    """(index_name, field, n_docs, avgdl) from a terms table (one row per key,
-    field and term, carrying the field's dl)."""
-    per_doc = terms.groupBy(*key, "field").agg(F.max("dl").alias("dl"))
-    return per_doc.groupBy("index_name", "field").agg(F.count(F.lit(1)).alias("n_docs"),
-                                                     F.avg("dl").alias("avgdl"))
+def score_published_terms(terms: DataFrame, stats: DataFrame, wanted: dict[str, list[str]], key=KEY) -> DataFrame:
+    """BM25 score of every document and field that holds a term wanted in that field.
 
-
-def score_terms_table(terms: DataFrame, stats: DataFrame, queries: DataFrame,
-                      n_query_terms: int | None = None, key=KEY) -> DataFrame:
-    """BM25 for many queries against a terms table.
-
-    ``queries``: (query_id, index_name, field, term), one row per distinct
-    query term and searched index. Returns (query_id, key..., field, score).
+    ``terms`` and ``stats`` are the published tables. The wanted terms become a
+    filter that reaches the Parquet scan, so only their rows are read.
+    Returns (key..., field, score).
     """
-    q = queries.dropDuplicates(["query_id", "index_name", "field", "term"])
-    if n_query_terms is not None and n_query_terms <= BROADCAST_TERMS_LIMIT:
-        q = F.broadcast(q)
-    hits = terms.join(q, ["index_name", "field", "term"])
-    df = hits.groupBy("query_id", "index_name", "field", "term").agg(F.count(F.lit(1)).alias("df"))
-    scored = (hits.join(df, ["query_id", "index_name", "field", "term"])
-              .join(F.broadcast(stats), ["index_name", "field"])
-              .select("query_id", *key, "field",
-                      bm25_term(idf(F.col("n_docs"), F.col("df")), F.col("tf"), F.col("dl"),
-                                F.col("avgdl")).alias("s")))
-    return scored.groupBy("query_id", *key, "field").agg(F.sum("s").alias("score"))
+    asked = F.lit(False)
+    for field, values in wanted.items():
+        if values:
+            asked = asked | ((F.col("field") == field) & F.col("term").isin(values))
+    hits = terms.where(asked)
+    counts = hits.groupBy("index_name", "field", "term").agg(F.count(F.lit(1)).alias("df"))
+    scored = hits.join(counts, ["index_name", "field", "term"]).join(stats, ["index_name", "field"])
+    one = bm25_term(idf(F.col("n_docs"), F.col("df")), F.col("tf"), F.col("dl"), F.col("avgdl"))
+    return scored.groupBy(*key, "field").agg(F.sum(one).alias("score"))

@@ -9,6 +9,8 @@ no shuffle, so they scale with the number of executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,6 +143,26 @@ def analyze_custom(spark, data_dir):
     return _tokens(spark, data_dir, {"body": "body"}, analysis.html_standard)
 
 
+def analyze_chains(spark, data_dir, chains=None):
+    """Bodies through analyzers that the caller assembles (name -> analyzer, see ``analyzers.chain``).
+
+    The default ones fold bodies but keep the original words, keep links whole,
+    and drop stop words before lowercasing."""
+    analysis = A.AnalysisRules.from_table(rules(spark, data_dir))
+    lower = lambda tokens: text.map_terms(tokens, F.lower)
+    chains = chains or {
+        "folded": A.chain([markup.html_strip, analysis.mapping("html_standard")], text.standard_tokens,
+                          [text.fold_keeping_original]),
+        "links": A.chain([markup.html_strip], text.url_email_tokens,
+                         [lower, lambda tokens: text.keep_terms(tokens, lambda t: F.length(t) >= 3)]),
+        "stopped": A.chain([], text.whitespace_tokens, [analysis.stop_filter("en_stop"), lower]),
+    }
+    bodies = articles(spark, data_dir, "body")
+    out = [bodies.select(F.lit(name).alias("analyzer"), *KEY, F.inline(analyzer(F.col("body"))))
+           for name, analyzer in chains.items()]
+    return reduce(DataFrame.unionByName, out)
+
+
 def analyze_language(spark, data_dir):
     """Titles through the language analyzer of their index, into title.lang_<code>."""
     docs = article_language(spark, data_dir, "title")

@@ -110,6 +110,28 @@ def has_child(spark: SparkSession, data_dir: str, min_votes: int = 100) -> DataF
     return news.articles(spark, data_dir).join(parents, ["index_name", "doc_id"], "left_semi").select(*KEY)
 
 
+def has_no_child(spark: SparkSession, data_dir: str, min_votes: int = 100) -> DataFrame:
+    """The other articles: without any child comment that has many votes."""
+    return news.articles(spark, data_dir).select(*KEY).join(has_child(spark, data_dir, min_votes), list(KEY), "left_anti")
+
+
+def nested_inner_hits(spark: SparkSession, data_dir: str, min_votes: float = 20, k: int = 3) -> DataFrame:
+    """The k most voted replies that made an article match, with their number.
+
+    A reply matches with at least min_votes votes and a known author. Replies
+    are picked inside their row, so nothing is shuffled.
+    """
+    replies = F.transform("replies", lambda r, i: F.struct(
+        (-r.getField("votes")).alias("order"), i.cast("int").alias("reply_pos"), r.getField("author").alias("author"),
+        r.getField("text").alias("text"), r.getField("votes").alias("votes")))
+    matching = F.array_sort(F.filter(replies, lambda r: F.coalesce(
+        (r["votes"] >= min_votes) & r["author"].isNotNull(), F.lit(False))))
+    found = news.articles(spark, data_dir, "replies").select(*KEY, matching.alias("m"))
+    return found.select(*KEY, F.size("m").cast("long").alias("total"),
+                        F.posexplode(F.slice("m", 1, k)).alias("pos", "r")).select(
+        *KEY, (F.col("pos") + 1).cast("int").alias("rank"), "r.reply_pos", "r.author", "r.text", "r.votes", "total")
+
+
 def has_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments whose parent article (same index) is in the breaking channel.
 
@@ -379,6 +401,14 @@ HAS_CHILD_SQL = """
 SELECT a.index_name, a.doc_type, a.doc_id FROM articles a
 WHERE EXISTS (SELECT 1 FROM comments c WHERE c.index_name = a.index_name AND c.parent_id = a.doc_id
               AND c.votes >= 100)"""
+HAS_NO_CHILD_SQL = HAS_CHILD_SQL.replace("WHERE EXISTS", "WHERE NOT EXISTS")
+NESTED_INNER_HITS_SQL = """
+WITH r AS (SELECT index_name, doc_type, doc_id, unnest(replies) AS r, generate_subscripts(replies, 1) - 1 AS reply_pos
+           FROM articles),
+m AS (SELECT *, row_number() OVER (PARTITION BY index_name, doc_type, doc_id ORDER BY r.votes DESC, reply_pos) AS rank,
+             count(*) OVER (PARTITION BY index_name, doc_type, doc_id) AS total
+      FROM r WHERE r.votes >= 20 AND r.author IS NOT NULL)
+SELECT index_name, doc_type, doc_id, rank, reply_pos, r.author, r.text, r.votes, total FROM m WHERE rank <= 3"""
 HAS_PARENT_SQL = """
 SELECT c.index_name, c.doc_type, c.doc_id FROM comments c
 WHERE EXISTS (SELECT 1 FROM articles a WHERE a.index_name = c.index_name AND a.doc_id = c.parent_id

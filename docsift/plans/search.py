@@ -17,7 +17,9 @@ from docsift import KEY
 from docsift.functions import analyzers as A
 from docsift.functions import text
 from docsift.operators.ranking import top_per_group
-from docsift.operators.scoring import query_terms, score_single_query
+from docsift.operators.scoring import query_terms, score_published_terms, score_single_query
+from docsift.operators.terms import read_index
+from docsift.plans import writes
 from docsift.sources import news
 
 # Default query strings of the ready-to-run jobs.
@@ -38,6 +40,9 @@ def ts(s: str) -> Column:
     return F.lit(dt.datetime.fromisoformat(s.replace("Z", "+00:00")))
 
 
+TERMS_QUERY = "With für là"
+
+
 def match_scored(spark: SparkSession, data_dir: str, q: str = MATCH_QUERY) -> DataFrame:
     """Articles whose title holds any standard-analyzed term of q, BM25 per index."""
     terms = query_terms(spark, q, A.standard)
@@ -70,6 +75,24 @@ def multi_match(spark: SparkSession, data_dir: str, q: str = MULTI_MATCH_QUERY)
     return title.unionByName(body).groupBy(*KEY).agg(F.max("score").alias("score"))
 
 
+def terms_search(spark: SparkSession, data_dir: str, q: str = TERMS_QUERY, root: str | None = None) -> DataFrame:
+    """Rank articles over all indexed text fields from the published terms alone.
+
+    ``root`` is where ``build_term_index`` has published them; without it they
+    are published first. Each field is asked for the terms that its own search
+    analyzer makes of q. Returns one score per field (null where nothing
+    matches) and the best of them.
+    """
+    terms, stats = read_index(spark, root or writes.publish_terms(spark, data_dir))
+    folded = query_terms(spark, q, A.icu)
+    wanted = {"title": folded, "title.autocomplete": folded, "body": query_terms(spark, q, A.standard)}
+    hits = score_published_terms(terms, stats, wanted)
+    names = {"title": "title_score", "title.autocomplete": "autocomplete_score", "body": "body_score"}
+    return hits.groupBy(*KEY).agg(
+        *[F.max(F.when(F.col("field") == field, F.col("score"))).alias(name) for field, name in names.items()],
+        F.max("score").alias("score"))
+
+
 def multilingual_search(spark: SparkSession, data_dir: str, q: str = MULTILINGUAL_QUERY) -> DataFrame:
     """One query over every index named by the shared search alias; each index
     analyzes with its language analyzer (all resolve to the multilingual

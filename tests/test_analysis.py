@@ -114,3 +114,13 @@ def test_hangul_folds_alike_in_both_forms(spark):
 ])
 def test_html_in_one_pass(spark, value, expected):
     assert _one(spark, markup.html_strip, value) == expected
+
+
+def test_chains_apply_in_order(spark):
+    rules = A.AnalysisRules(stopwords={"en_stop": frozenset({"the"})})
+    lower = lambda tokens: text.map_terms(tokens, F.lower)
+    stop = rules.stop_filter("en_stop")
+    assert _terms(spark, A.chain([], text.whitespace_tokens, [stop, lower]), "The the end") == ["the", "end"]
+    assert _terms(spark, A.chain([], text.whitespace_tokens, [lower, stop]), "The the end") == ["end"]
+    kept = _one(spark, A.chain([markup.html_strip], text.standard_tokens, [text.fold_keeping_original]), "<b>caf\u00e9</b> x")
+    assert [tuple(t) for t in kept] == [(0, "cafe"), (0, "caf\u00e9"), (1, "x")]
