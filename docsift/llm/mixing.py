@@ -11,7 +11,8 @@ from pyspark.sql.window import Window
 
 from docsift.llm.words import word_count
 
-SHARD_WORDS = 8_000_000
+SHARD_WORDS = 2_000_000
+MOST_SHARDS = 1 << 16  # of a source; beyond it shards grow, not what reaches Spark's driver
 
 
 def target_words(sizes: list[int], weights: list[float], most: float) -> list[float]:
@@ -68,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     drawn = F.xxhash64(F.lit(seed), F.col("doc_id"))
     rows = (rows.withColumns({"size": word_count(F.col("text")), "_order": drawn,
                               "_name": F.col("source").cast("string")})
-            .withColumn("_shard", F.pmod(F.shiftright("_order", 8), F.lit(math.ceil(total / SHARD_WORDS) or 1))))
+            .withColumn("_shard", F.pmod(F.shiftright("_order", 8), F.lit(min(MOST_SHARDS, math.ceil(total / SHARD_WORDS)) or 1))))
     shards = rows.groupBy("_name", "_shard").agg(F.sum("size").alias("n")).collect()
     shards = sorted(shards, key=lambda r: (r["_name"] is None, r["_name"] or "", r["_shard"]))
     names = list(dict.fromkeys(r["_name"] for r in shards))

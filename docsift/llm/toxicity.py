@@ -103,7 +103,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most
     these about ``most``, drawn by a hash of doc_id, are used. Logistic regression learns from the set of words of each
     text. Every text with an identity term is also read with the term swapped for others of its kind. The squared
     change of the score's log-odds, times ``fairness``, is a penalty, so that a mention alone moves no score.
-    Only words that occur clearly more often in one class take part, identity terms aside.
+    Both classes weigh the same in total, however rare toxic texts are. Only words that occur clearly more often in one
+    class take part, identity terms aside.
 
     Without labelled texts, or with one class only, the classifier gives every text the share of that class.
     """
@@ -161,10 +162,11 @@ def _pairs(texts: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, n
 def _fit(text, word, toxic, size, origin, pair_text, pair_word, fairness, rate=0.5, steps=600, ridge=1e-4):
     """Gradient descent with momentum scaled per weight (Adam) on log loss, ridge and the penalty for swapped terms."""
     weights, start = np.zeros(size), np.log(toxic.mean() / (1 - toxic.mean()))
+    balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)
     mean, square, origin = np.zeros(size + 1), np.zeros(size + 1), np.array(origin, np.int64)
     for step in range(1, steps + 1):
         odds = start + np.bincount(text, weights[word], minlength=len(toxic))
-        error = (logistic(odds) - toxic) / len(toxic)
+        error = (logistic(odds) - toxic) * balance
         if len(origin):
             change = np.bincount(pair_text, weights[pair_word], minlength=len(origin)) + start - odds[origin]
             pull = 2 * fairness * change / len(origin)
