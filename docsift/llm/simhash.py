@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -113,13 +113,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     other columns are ignored. Documents without an id take part and get the component_id of their group, null if no
     member has an id. An empty table gives an empty result.
     """
+    return _groups(docs, shingle, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _row_hash() -> Column:
+    """Tells rows with the same doc_id apart by their texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text")).alias("row_hash")
+
+
+def _groups(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """Of every row: doc_id, row_hash, print, component (the smallest fingerprint of its group) and component_id."""
     if not 0 <= distance <= 4:
         raise ValueError("the anchors cover distances of 0 to 4 bits")
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "print": found.view(np.int64)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "row_hash": batch["row_hash"], "print": found.view(np.int64)})
 
     def at_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,25 +168,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         return pa.record_batch({"a": np.concatenate([none, *a]).view(np.int64),
                                 "b": np.concatenate([none, *b]).view(np.int64)})
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    marked = stored(rows.mapInArrow(prints, "doc_id long, print long"), "fingerprints")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_hash(), F.col("text").cast("binary").alias("text"))
+    marked = stored(rows.mapInArrow(prints, "doc_id long, row_hash long, print long"), "fingerprints")
     distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     placed = distinct.select("print").mapInArrow(at_anchors, "anchor long, print long")
     links = placed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long")
     members = connected_components(links).select(F.col("a").alias("print"), F.col("b").alias("component"))
     grouped = distinct.join(members, "print", "left").withColumn("component", F.coalesce("component", "print"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("print", "component_id")
-    return marked.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(grouped.join(least, "component").select("print", "component", "component_id"), "print")
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group (see ``near_duplicates``).
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The documents, with all their columns, less near duplicates: of each group (see ``near_duplicates``) one row stays.
 
-    One row of each such id stays. Documents without an id cannot be named as copies and all stay.
+    It is the one with the smallest id; rows without an id come last. Rows that share an id but not a text are documents
+    of their own, and each is judged by its own group.
     """
-    groups = near_duplicates(docs, **options)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")
+    first = _groups(docs, shingle, distance).groupBy("component").agg(F.min(place).alias("first"))
+    number = lambda name: F.coalesce(F.col(name).cast("long"), F.lit(0)).alias("number")
+    first = first.select(number("first.doc_id"), "first.row_hash")
+    rows = docs.select(number("doc_id"), _row_hash(), F.struct("*").alias("row"))
+    key = ["number", "row_hash"]
+    return rows.join(first, key, "left_semi").dropDuplicates(key).select("row.*")
