@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,30 @@ from tokenizers import Tokenizer
 from docsift.llm.storage import new_file, open_file, stored, work_folder
 
 ROWS = 256
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SLICE_BYTES = 8 << 20
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 FILES = "shard int, tokens_path string, documents_path string, n_tokens long"
 
 
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece starts at each byte of UTF-8 text: white space after anything else starts one.
+
+    White space beyond ASCII starts none, and none starts right after it, so that a run of both stays together.
+    """
+    space = IS_SPACE[data]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = space[1:] & ~space[:-1]
+    at = np.flatnonzero(starts[3:] & (data[2:-1] >= 0x80)) + 3  # the characters that can be such white space
+    lead, middle, last = data[at - 3], data[at - 2], data[at - 1]
+    wide = (((lead == 0xE1) & (middle == 0x9A)) | ((lead == 0xE2) & ((middle == 0x80) | (middle == 0x81)))
+            | ((lead == 0xE3) & (middle == 0x80)) | ((middle == 0xC2) & ((last == 0x85) | (last == 0xA0))))
+    starts[at[wide]] = False
+    starts[:3] = False  # too near the beginning to tell
+    return starts
+
+
 class Encoder:
-    """Ids of a text from a byte-level tokenizer file.
+    """Ids of texts from a byte-level tokenizer file.
 
     Such a tokenizer never joins a word to the white space after it. So ids are found for each word with the white space
     before it, once, and put together. What is known is kept up to a limit, so memory stays bounded.
@@ -37,32 +53,74 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks keep all cores busy already
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if max(self.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "<u4"
-        self.code = "H" if self.dtype == "<u2" else "I"
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # in the text, for each id
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(added[i].content.encode() if i in added else token)
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for at in range(0, len(texts), 100):
-            pieces = [PIECE.findall(text or "") for text in texts.slice(at, 100).to_pylist()]
-            ids = [list(map(self.known.get, some)) for some in pieces]
-            gaps = [[i for i, known in enumerate(some) if known is None] for some in ids]
-            self._learn({some[i] for some, missing in zip(pieces, gaps) for i in missing})
-            for some, found, missing in zip(pieces, ids, gaps):
-                for i in missing:
-                    found[i] = self.known[some[i]]
-                yield b"".join(found)
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Pieces that are still in use move on before the rest is forgotten."""
+        """The ids of each text; null is empty."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        _, edges, data = texts.buffers()
+        edges = np.frombuffer(edges, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)
+        at = 0
+        while at < len(texts):
+            after = max(at + 1, int(np.searchsorted(edges, edges[at] + SLICE_BYTES, side="right")) - 1)
+            yield from self._encode(data[edges[at]:edges[after]], edges[at:after + 1] - edges[at])
+            at = after
+
+    def _encode(self, data: np.ndarray, edges: np.ndarray) -> Iterator[bytes]:
+        starts = piece_starts(data)
+        starts[edges[:-1][edges[:-1] < len(data)]] = True
+        starts = np.append(np.flatnonzero(starts), len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
+                                       [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+        ids = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(self.dtype).itemsize
+        which = pieces.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        # An id's place in the ids of distinct pieces is its place in the text moved by as much as its piece is.
+        moved = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        flat = np.frombuffer(b"".join(ids), self.dtype)[np.arange(ends[-1]) + np.repeat(moved, sizes[which])]
+        bounds = ends[np.searchsorted(starts, edges)].tolist()
+        return (flat[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of distinct pieces. Those still in use move on before the rest is forgotten."""
         if len(self.known) > self.LIMIT:
             self.before, self.known = self.known, {}
         elif len(self.known) > self.LIMIT // 2:
             self.before = {}
-        old = pieces & self.before.keys()
-        self.known.update((piece, self.before[piece]) for piece in old)
-        new = list(pieces - old)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = array(self.code, found.ids).tobytes()
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self.before.get(pieces[i])
+        new = [i for i in missing if found[i] is None]
+        for i, ids in zip(new, self._learn([pieces[i] for i in new])):
+            found[i] = ids
+        self.known.update((pieces[i], found[i]) for i in missing)
+        return found
+
+    def _learn(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of new pieces.
+
+        One call for one long text is several times faster than a call for each piece. The bytes that each id stands for
+        tell where a piece ends. Pieces that do not begin with white space, or that end with it, could change in company.
+        """
+        apart = [not IS_SPACE[p[0]] or p.decode()[-1].isspace() for p in pieces]
+        alone = self.tokenizer.encode_batch_fast([p.decode() for p in compress(pieces, apart)], add_special_tokens=False)
+        together = [p for p, one in zip(pieces, apart) if not one]
+        text = b"".join(together)
+        ids = np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.cumsum(self.bytes[ids])
+        if len(text) != (ends[-1] if len(ends) else 0):
+            raise ValueError("the tokenizer file is not a byte-level one without a normalizer")
+        cuts = np.searchsorted(ends, np.cumsum([0, *map(len, together)]), side="right").tolist()
+        rest, single = (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), iter(alone)
+        return [np.array(next(single).ids, self.dtype).tobytes() if one else next(rest) for one in apart]
 
 
 @lru_cache(maxsize=1)
