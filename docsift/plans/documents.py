@@ -5,7 +5,7 @@ and mapping profiles.
 
 from __future__ import annotations
 
-import os
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from docsift.operators.ranking import global_rank, key_order, number_partitions,
 from docsift.operators.tokens import tokenize_per_row
 from docsift.plans.search import ts
 from docsift.sources import news
-from docsift.sources.tables import config_rows
+from docsift.sources.tables import config_rows, stored
+
+LOG = logging.getLogger(__name__)
 
 EXPORT_PAGE_SIZE = 1000
 
@@ -189,11 +191,15 @@ def implausible_publication() -> Column:
             | (F.col("published_at") >= ts("2030-01-01T00:00:00Z")))
 
 
-def delete_by_query(spark: SparkSession, data_dir: str, query: Column | None = None) -> DataFrame:
-    """Articles the query does not match (the surviving table)."""
+def delete_by_query(spark: SparkSession, data_dir: str, query: Column | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Articles the query does not match. They are written whole as the new table,
+    in a new folder under out_dir; the number of deleted articles is logged."""
     q = implausible_publication() if query is None else query
-    a = news.articles(spark, data_dir, "published_at")
-    return a.where(~F.coalesce(q, F.lit(False))).select(*KEY)
+    a = news.articles(spark, data_dir)
+    left = stored(a.where(~F.coalesce(q, F.lit(False))), "surviving-articles", out_dir)
+    LOG.info("deleted %d articles", a.count() - left.count())
+    return left.select(*KEY)
 
 
 def delete_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,20 +217,16 @@ def delete_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- export ------------------------------------------------------------------------------
 
-def scroll_export(spark: SparkSession, data_dir: str, size: int = EXPORT_PAGE_SIZE) -> DataFrame:
+def scroll_export(spark: SparkSession, data_dir: str, size: int = EXPORT_PAGE_SIZE,
+                  out_dir: str | None = None) -> DataFrame:
     """Every breaking-channel article exactly once, in numbered pages of at most
     ``size``. Rows are numbered where they lie (per-partition counts plus
-    offsets), so no sort or shuffle of the matches is needed."""
+    offsets), so no sort of the matches is needed. Each page is written as a file
+    of its own (``page=0``, ``page=1``, ...) in a new folder under out_dir."""
     a = news.articles(spark, data_dir, "channel").where(F.col("channel") == "breaking").select(*KEY)
     numbered = number_partitions(a, "_row")
-    return numbered.select((F.col("_row") / size).cast("int").alias("page"), *KEY)
-
-
-def write_pages(pages: DataFrame, out_dir: str) -> str:
-    """Write each page as its own file: one folder per page number, one file in it."""
-    path = os.path.join(out_dir, "pages")
-    pages.repartition("page").write.mode("overwrite").partitionBy("page").parquet(path)
-    return path
+    pages = numbered.select((F.col("_row") / size).cast("int").alias("page"), *KEY)
+    return stored(pages.repartition("page"), "pages", out_dir, by="page")
 
 
 # --- mapping profile -------------------------------------------------------------------------

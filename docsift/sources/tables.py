@@ -47,12 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def new_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The path of a folder for one run, under root (the shared folder by
+    default). Its name is new, so no run touches what another has written."""
+    return os.path.join(root or shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str, root: str | None = None, by: str | None = None) -> DataFrame:
     """The rows of df written once as Parquet and read back, so that later steps
-    see exactly the same rows, also after lost executors."""
-    folder = os.path.join(shared_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    see exactly the same rows, also after lost executors. ``by`` names a column
+    whose values get a folder each."""
+    folder = new_folder(df.sparkSession, name, root)
+    (df.write.partitionBy(by) if by else df.write).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
 
 
 def config_rows(df: DataFrame) -> list:
