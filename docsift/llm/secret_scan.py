@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from docsift.llm.storage import stored
 
-CHARS = r"A-Za-z0-9+/=_\-"
-CANDIDATE = rf"(?<![{CHARS}])(?=[A-Za-z+/=_\-]*[0-9])[{CHARS}]{{16,}}+"
 CONTEXT = 48
 
 #: Common parts of names, paths and identifiers, which random strings hardly contain.
@@ -29,23 +27,42 @@ DICTIONARY = (
     "title", "true", "type", "update", "upload", "user", "value", "version", "video", "view", "week", "width", "window",
 )
 
-SECRET_WORDS = r"(?i)(?:api.?key|access.?key|auth|bearer|credential|passw(?:or)?d|private.?key|secret|token)"
+SECRET_WORDS = (r"(?i)(?:api.?key|access.?key|auth(?!or(?!i))|bearer|credential|passphrase|passw(?:or)?d|private.?key|pwd"
+                r"|secret|token)")
 PUBLIC_WORDS = r"(?i)(?:build|card|checksum|commit|etag|hash|invoice|isbn|md5|order|phone|revision|serial|sha\d*|uuid)"
 TEST_PATH = r"(?i)(?:^|[/_.\-])(?:docs?|examples?|fixtures?|mocks?|samples?|specs?|tests?)(?:[/_.\-]|$)"
 
+#: A name that holds a secret word, up to two more words and perhaps a type, then what assigns a value.
+ASSIGNMENT = (rf"(?<![\w.\-])(?=[\w.\-]*?{SECRET_WORDS})[\w.\-]++(?:[ \t]\w{{1,15}}){{0,2}}+[\\\"'`\])]{{0,4}}+"
+              r"(?:\s*+:\s*+[\w.\[\]|?]++(?=[ \t]+=[ \t]))?+\s*+(?:[:=]++>?+|>)\s*+(?:(?i:basic|bearer|token)[ \t]++)?+")
+#: Where a value without quotes ends: closing marks after it, the next assignment or a closing tag.
+VALUE_END = r"[,;.:)\]}>\"'`]{0,8}+(?:\s|\z)|[\"'`][,;:)\]}]|[,;&][\"'`]?[\w.\-]{1,64}+[\"'`]?[=:]|</"
+VALUE = "|".join([r"(?<=\\[\"'])[^\"'\\\r\n]++(?=\\)",
+                  *(rf"(?<={quote})(?:[^{quote}\\\r\n]|\\.)++(?={quote})" for quote in "\"'`"),
+                  rf"(?:(?!{VALUE_END})\S)++"])
+#: Up to the value; one that is itself an assignment gives way to the inner one.
+ASSIGNED = rf"{ASSIGNMENT}(?![\"'`{{\[(]*+(?:\s|{ASSIGNMENT}))(?:\"{{3}}|'{{3}}|\\?[\"'`])?+"
+#: Long strings with a digit, wherever they stand. They end where an assignment begins.
+PLAIN = rf"[A-Za-z_\-]|[+/=](?!{ASSIGNMENT})"
+RUN = rf"(?<![A-Za-z0-9+/=_\-])(?=(?:{PLAIN})*+[0-9])(?:[0-9]|{PLAIN}){{16,}}+"
+CANDIDATE = rf"{ASSIGNED}(?:{VALUE})|{RUN}"
+#: All from the last candidate to the next one, and that one. The empty group is set if it is an assigned value.
+NEXT = rf"\G((?s:.*?)(?:{ASSIGNED}()|(?={RUN})))(\2(?:{VALUE})|(?!\2){RUN})"
+
 
 def candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
-    """Strings of at least 16 letters, digits and + / = _ - with a digit in them, which may be secrets.
+    """Strings that may be secrets: what is assigned to a name with a secret word in it, whatever its length and
+    characters, and elsewhere strings of at least 16 letters, digits and + / = _ - with a digit in them.
 
     Returns doc_id, path, nth (from 0, in the order of the text), before (up to 48 characters) and candidate.
     """
-    found = F.regexp_extract_all("text", F.lit(rf"(?s)(.{{0,{CONTEXT}}}?{CANDIDATE})"))
+    found = F.arrays_zip(F.regexp_extract_all("text", F.lit(NEXT), F.lit(1)).alias("before"),
+                         F.regexp_extract_all("text", F.lit(NEXT), F.lit(3)).alias("candidate"))
     rows = docs.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.coalesce(path if path is not None else F.lit(""), F.lit("")).alias("path"),
         F.posexplode(found).alias("nth", "found"))
-    end = rf"[{CHARS}]+$"
-    return rows.select("doc_id", "path", "nth", F.regexp_replace("found", end, "").alias("before"),
-                       F.regexp_extract("found", end, 0).alias("candidate"))
+    return rows.select("doc_id", "path", "nth", F.right("found.before", F.lit(CONTEXT)).alias("before"),
+                       F.col("found.candidate").alias("candidate"))
 
 
 def _features() -> dict[str, Column]:
@@ -65,7 +82,7 @@ def _features() -> dict[str, Column]:
         "letters": F.regexp_count(text, F.lit("[A-Za-z]")) / length,
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(text), "|".join(sorted(DICTIONARY, key=len)[::-1]), "")) / length,
         "test_path": F.col("path").rlike(TEST_PATH).cast("double"),
-        "secret_word": near.rlike(SECRET_WORDS).cast("double"),
+        "secret_word": (near.rlike(SECRET_WORDS) | before.rlike(rf"{ASSIGNMENT}[\"'`]?$")).cast("double"),
         "public_word": near.rlike(PUBLIC_WORDS).cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"'`]?$").cast("double"),
     }

@@ -248,6 +248,36 @@ def test_secrets(spark):
     assert secret_scan.find_secrets(rows(spark, texts), findings.where("secret = 7")).where("secret").count() == 4
 
 
+def test_assigned_values_are_candidates(spark):
+    """All strings are made up for the test; none is a credential."""
+    key = "0123456789abcdef0123456789abcdef"
+    want = {
+        'password = "abcd1234xy"': ["abcd1234xy"],
+        "api_key: QwErTyUiOpAsDfGhJkLz": ["QwErTyUiOpAsDfGhJkLz"],
+        "API key: abc, next": ["abc"],
+        "password='p@ss, w0rd!';": ["p@ss, w0rd!"],
+        f"token={key}&user=me": [key],
+        f"see {key} and {key}": [key, key],
+        '{"auth":{"user":"x","password":"a\\"b"},"n":1}': ['{"user', 'a\\"b'],
+        "Authorization: Bearer abc.def": ["abc.def"],
+        'const db_password: string = "xyz"': ["xyz"],
+        "/year=2020/part=17/token=xyz": ["/year=2020/part=17", "xyz"],
+        "MY_SECRET_TOKEN_0123456789 = 'x'": ["x"],
+        "Server=a;Password=h;nter;User=b": ["h;nter"],
+        "<password>abc</password>": ["abc"],
+        'password = ""; user = "me"': [],
+        "author: Somebody": [],
+        "a secret place": [],
+        "token" * 20000: [],
+        "password: " + "x!" * 50000: ["x!" * 50000],
+    }
+    texts = list(want)
+    found = secret_scan.candidates(rows(spark, list(enumerate(texts)))).orderBy("doc_id", "nth").collect()
+    got = {text: [r.candidate for r in found if r.doc_id == i] for i, text in enumerate(texts)}
+    assert got == want
+    assert all(len(r.before) <= 48 and r.before + r.candidate in texts[r.doc_id] for r in found)
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     long = "<p>é\r\n\r\n</p>" * 20
