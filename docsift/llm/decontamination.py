@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,6 +20,18 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+#: Scripts that put no spaces between words, by the beginnings of their characters' names.
+UNSPACED = ("CJK ", "HIRAGANA ", "KATAKANA ", "THAI ", "LAO ", "KHMER ", "MYANMAR ")
+
+
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on from the character before position ``at`` to the one there."""
+    if not 0 < at < len(text):
+        return False
+    return all((char == "_" or unicodedata.category(char)[0] in "LMN")
+               and not unicodedata.name(char, "").startswith(UNSPACED) for char in text[at - 1:at + 1])
+
+
 def closest(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     """The least edit distance of the pattern to any stretch of the text, and where that stretch ends.
 
@@ -50,10 +63,14 @@ def closest(pattern: str, text: str, most: int) -> tuple[int, int] | None:
 
 
 class Items:
-    """Benchmark items cut into one piece more than the edits allowed, so that one piece is always found unchanged."""
+    """Benchmark items cut into one piece more than the edits allowed, so that one piece is always found unchanged.
+
+    Items below ``least_chars`` characters stay whole: they allow no edits and have to begin and end with a word.
+    """
 
-    def __init__(self, items: list[tuple[int | None, str]], errors: float):
-        self.items = [(i, text, int(len(text) * errors)) for i, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], errors: float, least_chars: int):
+        self.least_chars = least_chars
+        self.items = [(i, text, int(len(text) * errors) if len(text) >= least_chars else 0) for i, text in items]
         pieces = defaultdict(list)
         for at, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -67,10 +84,14 @@ class Items:
     def found(self, text: str | None) -> Iterator[tuple[int, int, str]]:
         """Each item in the text once: its position in the list, the least edit distance and the stretch of text."""
         text = normal(text)
-        starts = defaultdict(set)
+        starts, short = defaultdict(set), set()
         for end, (size, places) in self.pieces.iter(text):
             for at, offset in places:
-                starts[at].add(end + 1 - size - offset)
+                if len(self.items[at][1]) >= self.least_chars:
+                    starts[at].add(end + 1 - size - offset)
+                elif at not in short and not (inside_word(text, end + 1 - size) or inside_word(text, end + 1)):
+                    short.add(at)
+                    yield at, 0, text[end + 1 - size:end + 1]
         for at, places in starts.items():
             _, item, budget = self.items[at]
             best, after = None, None
@@ -92,13 +113,13 @@ class Items:
                 yield at, best[0], text[max(0, best[1] - len(item)):best[1]]
 
 
-def _blocks(benchmark: DataFrame, least_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The benchmark in blocks of bounded size, so that tasks never hold more than one block of pieces."""
     block, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= least_chars)
+    rows = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
     for item_id, text in rows.toLocalIterator():
         text = normal(text)
-        if len(text) >= least_chars:
+        if text:
             block.append((item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -116,20 +137,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, errors: float = 0.0
     distance checks the surroundings of each. Documents are never shuffled.
 
     Returns doc_id, item_id, distance (edits) and found (the stretch of the document), once for each document and item
-    (repeated rows give repeated matches). Items below ``least_chars`` characters, null ones included, are too
-    unspecific to match anything; null and empty documents contain nothing. Columns beside doc_id, text and item_id,
+    (repeated rows give repeated matches). Items below ``least_chars`` characters match without edits only, and not
+    inside longer words. Null and empty items match nothing; null and empty documents contain nothing. Columns beside doc_id, text and item_id,
     text are ignored; ids may be null.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     matches = docs.sparkSession.createDataFrame([], MATCHES)
-    for block in _blocks(benchmark, least_chars):
-        matches = matches.union(rows.mapInArrow(_matcher(block, errors), MATCHES))
+    for block in _blocks(benchmark):
+        matches = matches.union(rows.mapInArrow(_matcher(block, errors, least_chars), MATCHES))
     return matches
 
 
-def _matcher(block: list, errors: float):
+def _matcher(block: list, errors: float, least_chars: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(block, errors)
+        items = Items(block, errors, least_chars)
         for batch in batches:
             rows = [(doc_id, items.items[at][0], distance, found)
                     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
@@ -146,12 +167,12 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, errors: float
 
     def clean(block: list):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items(block, errors)
+            items = Items(block, errors, least_chars)
             for batch in batches:
                 free = [next(items.found(text), None) is None for text in batch["text"].to_pylist()]
                 yield batch.filter(pa.array(free, pa.bool_()))
         return keep
 
-    for block in _blocks(benchmark, least_chars):
+    for block in _blocks(benchmark):
         docs = docs.mapInArrow(clean(block), docs.schema)
     return docs

@@ -198,6 +198,17 @@ def test_edit_matching(spark):
     assert decontamination.benchmark_matches(rows(spark, texts), bench.where("item_id = 1000")).collect() == []
 
 
+def test_short_items_match_whole_words(spark):
+    bench = spark.createDataFrame([(1, "What is  2+2?"), (2, "Art"), (3, "首都"), (4, " "), (5, ""), (6, None)],
+                                  "item_id long, text string")
+    texts = [(10, "Q: what is\n2+2? A: 4"), (11, "what is 2+3?"), (12, "a party, smart, art_1, arte"), (13, "party art. Art"),
+             (14, "日本の首都は東京"), (15, None), (16, "")]
+    found = decontamination.benchmark_matches(rows(spark, texts), bench).collect()
+    assert sorted(map(tuple, found)) == [(10, 1, 0, "what is 2+2?"), (13, 2, 0, "art"), (14, 3, 0, "首都")]
+    clean = decontamination.without_benchmark_text(rows(spark, texts), bench)
+    assert {r.doc_id for r in clean.collect()} == {11, 12, 15, 16}
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     scores = jobs.toxicity_scores(spark, data).where("held_out").join(jobs.table(spark, data, "labels"), "doc_id")
