@@ -53,7 +53,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     """How many words of each document a mix takes that gives the sources their target weights.
 
     Sources in the order of their names' code points, null last, weigh ``weights``, repeated as often as needed. They
-    share as many words as all documents have (see ``target_words``). Each source is dealt over shards. Sainte-Laguë
+    share as many words as all documents have (see ``target_words``). Each source is dealt over shards, their number by
+    its own size, so that small sources are not scattered in large corpora. Sainte-Laguë
     apportionment gives every shard of every source a whole number of blocks of ``block`` words. In a shard the
     documents stand in an order drawn with ``seed``, and its quota takes blocks from the beginning, as often through
     the whole shard as it needs. So one document per shard may be taken in part, always its beginning.
@@ -64,12 +65,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     totals per source and shard, one row for some million words, are all that reaches Spark's driver.
     """
     spark = docs.sparkSession
-    rows = docs.drop("size", "source_size", "target", "taken", "_words", "_quota", "_shard", "_key", "_name", "_order")
-    total = rows.select(word_count(F.col("text")).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = docs.drop("size", "source_size", "target", "taken", "_words", "_quota", "_shard", "_key", "_name", "_order",
+                     "_source", "_shards")
+    name = F.col("source").cast("string")
+    totals = rows.select(name.alias("name"), word_count(F.col("text")).alias("n")).groupBy("name").agg(F.sum("n")).collect()
+    counts = spark.createDataFrame([(source, min(MOST_SHARDS, math.ceil((n or 0) / SHARD_WORDS)) or 1) for source, n in totals],
+                                   "_source string, _shards long")
     drawn = F.xxhash64(F.lit(seed), F.col("doc_id"))
     rows = (rows.withColumns({"size": word_count(F.col("text")), "_order": drawn,
-                              "_name": F.col("source").cast("string")})
-            .withColumn("_shard", F.pmod(F.shiftright("_order", 8), F.lit(min(MOST_SHARDS, math.ceil(total / SHARD_WORDS)) or 1))))
+                              "_name": name})
+            .join(F.broadcast(counts), F.col("_name").eqNullSafe(F.col("_source")))
+            .withColumn("_shard", F.pmod(F.shiftright("_order", 8), F.col("_shards"))).drop("_source", "_shards"))
     shards = rows.groupBy("_name", "_shard").agg(F.sum("size").alias("n")).collect()
     shards = sorted(shards, key=lambda r: (r["_name"] is None, r["_name"] or "", r["_shard"]))
     names = list(dict.fromkeys(r["_name"] for r in shards))

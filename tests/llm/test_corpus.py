@@ -160,6 +160,13 @@ def test_mix_small(spark):
     assert mixing.mix_sources(rows(spark, texts).where("n = 1")).collect() == []
 
 
+def test_small_source_meets_its_target_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1000)
+    texts = [(i, "x " * 5000, "a") for i in range(200)] + [(1000 + i, "y " * 10, "b") for i in range(300)]
+    found = mixing.mix_sources(rows(spark, texts)).where("source = 'b'").collect()
+    assert abs(sum(r.taken for r in found) - found[0].target) <= 64 * 6
+
+
 def plain_distance(item, text):
     """The least edit distance of item to any stretch of text, cell by cell."""
     row = [0] * (len(text) + 1)
