@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsift.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from docsift.llm.decontamination import benchmark_matches
 from docsift.llm.exact_dedup import exact_duplicates
 from docsift.llm.language_model import score_texts
 from docsift.llm.mixing import mix_sources
+from docsift.llm.periodic_runs import collapse_runs
 from docsift.llm.secret_scan import find_secrets
 from docsift.llm.simhash import near_duplicates
 from docsift.llm.storage import work_folder
@@ -85,3 +87,26 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives and return what the archives hold of each, read back through their index."""
     files = write_archives(table(spark, data_dir, "pages"), work_folder(spark, "warc"))
     return read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode all documents by the merge ranks of a vocabulary, decode the ids again, and return digests of both."""
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as lines:
+        ranks = read_ranks(lines)
+    both = decode_ids(encode_texts(table(spark, data_dir, "documents"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                       F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of runs of each document, its longest run, and digests of all runs and of the text without repetitions."""
+    found = collapse_runs(docs)
+    # The greatest length comes first, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    written = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    runs = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("best"),
+                        F.sha2(written, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return runs.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                       F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
