@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docsift.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from docsift.llm.decontamination import benchmark_matches
 from docsift.llm.exact_dedup import exact_duplicates
+from docsift.llm.hard_negatives import mine_hard_negatives
 from docsift.llm.language_model import score_texts
 from docsift.llm.mixing import mix_sources
 from docsift.llm.periodic_runs import collapse_runs
@@ -110,3 +111,8 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
     return runs.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector, searched among all of them."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
