@@ -18,7 +18,9 @@ from tokenizers import Tokenizer
 from docsift.llm.storage import new_file, open_file, stored, work_folder
 
 ROWS = 256
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+KNOWN_BYTES = 64 << 20  # memory for pieces of text whose ids are known, in each worker process
+PIECE_BYTES = 200  # what a known piece takes besides its own bytes and ids
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 FILES = "shard int, tokens_path string, documents_path string, n_tokens long"
 
@@ -44,11 +46,10 @@ class Encoder:
     """Ids of texts from a byte-level tokenizer file.
 
     Such a tokenizer never joins a word to the white space after it. So ids are found for each word with the white space
-    before it, once, and put together. What is known is kept up to a limit, so memory stays bounded.
+    before it, once, and put together. What is known is kept up to a limit in bytes, so memory stays bounded however long
+    and different the pieces are.
     """
 
-    LIMIT = 700_000
-
     def __init__(self, path: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks keep all cores busy already
         self.tokenizer = Tokenizer.from_file(path)
@@ -57,8 +58,12 @@ class Encoder:
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # in the text, for each id
         for token, i in self.tokenizer.get_vocab().items():
             self.bytes[i] = len(added[i].content.encode() if i in added else token)
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
+        self.held = 0  # bytes that the known pieces take
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; null is empty."""
@@ -90,10 +95,8 @@ class Encoder:
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of distinct pieces. Those still in use move on before the rest is forgotten."""
-        if len(self.known) > self.LIMIT:
-            self.before, self.known = self.known, {}
-        elif len(self.known) > self.LIMIT // 2:
-            self.before = {}
+        if self.held > KNOWN_BYTES // 2:
+            self.before, self.known, self.held = self.known, {}, 0
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for i in missing:
@@ -102,6 +105,7 @@ class Encoder:
         for i, ids in zip(new, self._learn([pieces[i] for i in new])):
             found[i] = ids
         self.known.update((pieces[i], found[i]) for i in missing)
+        self.held += sum(len(pieces[i]) + len(found[i]) + PIECE_BYTES for i in missing)
         return found
 
     def _learn(self, pieces: list[bytes]) -> list[bytes]:
@@ -125,7 +129,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder_of(path: str, end: int) -> Encoder:
-    """The encoder of this worker process: later tasks go on with what earlier ones know."""
+    """The encoder of this worker process. Tasks share the vocabulary; what they learn they forget when they end."""
     return Encoder(path, end)
 
 
@@ -208,6 +212,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = 2
             index.close()
             tokens_out.close()
             documents_out.close()
+            encoder.forget()
             yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "tokens_path": [tokens_path],
                                    "documents_path": [documents_path], "n_tokens": [total]})
 
