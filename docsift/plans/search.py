@@ -9,6 +9,7 @@ are joined only after hits are known.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from docsift import KEY
 from docsift.functions import analyzers as A
 from docsift.functions import text
+from docsift.operators.calls import SearchCall, SortBy, answer_all
 from docsift.operators.ranking import top_per_group
 from docsift.operators.scoring import query_terms, score_published_terms, score_single_query
 from docsift.operators.terms import read_index
@@ -136,6 +138,21 @@ def search_page(spark: SparkSession, data_dir: str, q: str = MATCH_QUERY,
     return out.select("rank", *KEY, "score", "title", "total")
 
 
+# The ready-to-run calls: popular articles by their best reply, much-voted comments, and a ranked search.
+SEARCH_CALLS = (
+    SearchCall("a", indexes=("news-en-v1", "news-fr-v1"), types=("article",), where="views >= 100",
+               sorts=(SortBy("replies.votes", descending=True, mode="max"), SortBy("views")), start=10, size=20),
+    SearchCall("b", types=("comment",), where="votes >= 100", sorts=(SortBy("posted_at", descending=True),), start=5, size=50),
+    SearchCall("c", types=("article",), query="with the", where="rating >= 4", size=10),
+)
+
+
+def search_documents(spark: SparkSession, data_dir: str, calls: Iterable[SearchCall] = SEARCH_CALLS) -> DataFrame:
+    """Answer search calls that each choose their indexes, types, query, filter, sorts and page."""
+    tables = {"article": news.articles(spark, data_dir), "comment": news.comments(spark, data_dir)}
+    return answer_all(tables, calls)
+
+
 def faceted_search(spark: SparkSession, data_dir: str, q: str = MATCH_QUERY, size: int = FACET_SIZE) -> DataFrame:
     """Channels with the most hits (non-null channels), with their best score."""
     hits = match_scored(spark, data_dir, q).join(news.articles(spark, data_dir, "channel"), list(KEY))
@@ -301,6 +318,21 @@ FLATTEN_HITS_SQL = f"""
 WITH h AS ({MATCH_SCORED_SQL})
 SELECT h.index_name, h.doc_type, h.doc_id, h.score, a.title, a.channel, a.views, a.published_at
 FROM h JOIN articles a USING (index_name, doc_type, doc_id)"""
+SEARCH_DOCUMENTS_SQL = f"""
+WITH k AS (SELECT index_name, doc_type, doc_id, views, rating, list_max(list_transform(replies, lambda r: r.votes)) AS votes
+           FROM articles),
+     a AS (SELECT 'a' AS call, index_name, doc_type, doc_id, NULL::DOUBLE AS score,
+                  row_number() OVER (ORDER BY votes DESC NULLS LAST, views, index_name, doc_type, doc_id) AS rank
+           FROM k WHERE index_name IN ('news-en-v1', 'news-fr-v1') AND views >= 100),
+     b AS (SELECT 'b' AS call, index_name, doc_type, doc_id, NULL::DOUBLE AS score,
+                  row_number() OVER (ORDER BY posted_at DESC NULLS LAST, index_name, doc_type, doc_id) AS rank
+           FROM comments WHERE votes >= 100),
+     c AS (SELECT 'c' AS call, index_name, doc_type, doc_id, h.score,
+                  row_number() OVER (ORDER BY h.score DESC, index_name, doc_type, doc_id) AS rank
+           FROM ({bm25_title_sql("with the")}) h JOIN k USING (index_name, doc_type, doc_id) WHERE rating >= 4),
+     hits AS (SELECT *, 10 AS skip, 20 AS size FROM a UNION ALL SELECT *, 5, 50 FROM b UNION ALL SELECT *, 0, 10 FROM c)
+SELECT call, rank::INTEGER AS rank, index_name, doc_type, doc_id, score, total
+FROM (SELECT *, count(*) OVER (PARTITION BY call) AS total FROM hits) WHERE rank > skip AND rank <= skip + size"""
 FACETED_SEARCH_SQL = f"""
 WITH h AS ({MATCH_SCORED_SQL})
 SELECT a.channel, count(*) AS doc_count, max(h.score) AS max_score
