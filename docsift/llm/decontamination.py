@@ -65,12 +65,12 @@ def closest(pattern: str, text: str, most: int) -> tuple[int, int] | None:
 class Items:
     """Benchmark items cut into one piece more than the edits allowed, so that one piece is always found unchanged.
 
-    Items below ``least_chars`` characters stay whole: they allow no edits and have to begin and end with a word.
+    An item too short for a single edit stays whole; it has to begin and end with a word, as it would else be found by
+    chance within longer words.
     """
 
-    def __init__(self, items: list[tuple[int | None, str]], errors: float, least_chars: int):
-        self.least_chars = least_chars
-        self.items = [(i, text, int(len(text) * errors) if len(text) >= least_chars else 0) for i, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], errors: float):
+        self.items = [(i, text, int(len(text) * errors)) for i, text in items]
         pieces = defaultdict(list)
         for at, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -87,7 +87,7 @@ class Items:
         starts, short = defaultdict(set), set()
         for end, (size, places) in self.pieces.iter(text):
             for at, offset in places:
-                if len(self.items[at][1]) >= self.least_chars:
+                if self.items[at][2]:
                     starts[at].add(end + 1 - size - offset)
                 elif at not in short and not (inside_word(text, end + 1 - size) or inside_word(text, end + 1)):
                     short.add(at)
@@ -129,7 +129,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
         yield block
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05, least_chars: int = 30) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05) -> DataFrame:
     """Every benchmark item that a document contains whole, up to edits of a share ``errors`` of its characters.
 
     Texts are compared in lower case with single spaces. An item is cut into one piece more than the edits allowed;
@@ -137,20 +137,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, errors: float = 0.0
     distance checks the surroundings of each. Documents are never shuffled.
 
     Returns doc_id, item_id, distance (edits) and found (the stretch of the document), once for each document and item
-    (repeated rows give repeated matches). Items below ``least_chars`` characters match without edits only, and not
-    inside longer words. Null and empty items match nothing; null and empty documents contain nothing. Columns beside doc_id, text and item_id,
+    (repeated rows give repeated matches). An item so short that the share comes to no edit matches unchanged only, and
+    not inside longer words. Null and empty items match nothing; null and empty documents contain nothing. Columns beside doc_id, text and item_id,
     text are ignored; ids may be null.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     matches = docs.sparkSession.createDataFrame([], MATCHES)
     for block in _blocks(benchmark):
-        matches = matches.union(rows.mapInArrow(_matcher(block, errors, least_chars), MATCHES))
+        matches = matches.union(rows.mapInArrow(_matcher(block, errors), MATCHES))
     return matches
 
 
-def _matcher(block: list, errors: float, least_chars: int):
+def _matcher(block: list, errors: float):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(block, errors, least_chars)
+        items = Items(block, errors)
         for batch in batches:
             rows = [(doc_id, items.items[at][0], distance, found)
                     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
@@ -161,13 +161,12 @@ def _matcher(block: list, errors: float, least_chars: int):
     return match
 
 
-def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05,
-                           least_chars: int = 30) -> DataFrame:
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item (see ``benchmark_matches``)."""
 
     def clean(block: list):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items(block, errors, least_chars)
+            items = Items(block, errors)
             for batch in batches:
                 free = [next(items.found(text), None) is None for text in batch["text"].to_pylist()]
                 yield batch.filter(pa.array(free, pa.bool_()))

@@ -48,71 +48,86 @@ def apportion(votes: list[float], seats: int) -> list[int]:
     return won
 
 
+def _quotas(votes: list[float], block: int) -> list[int]:
+    """Words for each vote: whole blocks, and what is left of the total as the last, shorter one."""
+    total = round(sum(votes))
+    blocks = math.ceil(total / block)
+    quotas = [seats * block for seats in apportion(votes, blocks)]
+    if missing := blocks * block - total:
+        before = apportion(votes, blocks - 1)
+        last = next(i for i, seats in enumerate(before) if seats * block < quotas[i])
+        quotas[last] -= missing
+    return quotas
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], most: float, block: int, seed: int) -> DataFrame:
+    """Columns row (a struct of all columns of docs), size, source_size, target and taken (see ``mix_sources``)."""
+    spark = docs.sparkSession
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.col("source").cast("string").alias("name"),
+                       word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"),
+                       F.xxhash64(F.lit(seed), F.col("doc_id")).alias("drawn"))
+    totals = rows.groupBy("name").agg(F.sum("size")).collect()
+    counts = spark.createDataFrame([(source, min(MOST_SHARDS, math.ceil((n or 0) / SHARD_WORDS)) or 1) for source, n in totals],
+                                   "source string, shards long")
+    rows = (rows.join(counts, F.col("name").eqNullSafe(F.col("source")))
+            .withColumn("shard", F.pmod(F.shiftright("drawn", 8), F.col("shards"))).drop("source", "shards"))
+    shards = rows.groupBy("name", "shard").agg(F.sum("size").alias("n")).collect()
+    shards = sorted(shards, key=lambda r: (r["name"] is None, r["name"] or "", r["shard"]))
+    names = list(dict.fromkeys(r["name"] for r in shards))
+    sizes = dict.fromkeys(names, 0)
+    for r in shards:
+        sizes[r["name"]] += r["n"]
+    targets = dict(zip(names, target_words(list(sizes.values()), [weights[i % len(weights)] for i in range(len(names))],
+                                           most)))
+    votes = [targets[r["name"]] * r["n"] / max(1, sizes[r["name"]]) for r in shards]
+    plan = [(r["name"], r["shard"], r["n"], sizes[r["name"]], targets[r["name"]], min(quota, int(most * r["n"])))
+            for r, quota in zip(shards, _quotas(votes, block))]
+    plan = spark.createDataFrame(plan, "key string, part long, words long, source_size long, target double, quota long")
+    before = F.sum("size").over(Window.partitionBy("name", "shard").orderBy("drawn", "doc_id", "size", "text_hash")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    joined = rows.withColumn("before", F.coalesce(before, F.lit(0))).join(
+        plan, F.col("name").eqNullSafe(F.col("key")) & (F.col("shard") == F.col("part")))
+    rounds = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(F.lit(0))
+    rest = F.greatest(F.lit(0), F.least("size", F.col("quota") - rounds * F.col("words") - F.col("before")))
+    return joined.select("row", "size", "source_size", "target", (rounds * F.col("size") + rest).cast("long").alias("taken"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3, block: int = 64,
                 seed: int = 42) -> DataFrame:
     """How many words of each document a mix takes that gives the sources their target weights.
 
     Sources in the order of their names' code points, null last, weigh ``weights``, repeated as often as needed. They
     share as many words as all documents have (see ``target_words``). Each source is dealt over shards, their number by
-    its own size, so that small sources are not scattered in large corpora. Sainte-Laguë
-    apportionment gives every shard of every source a whole number of blocks of ``block`` words. In a shard the
+    its own size, so that small sources are not scattered in large corpora. Sainte-Laguë apportionment gives every shard
+    of every source a whole number of blocks of ``block`` words; the very last block holds what is left. In a shard the
     documents stand in an order drawn with ``seed``, and its quota takes blocks from the beginning, as often through
     the whole shard as it needs. So one document per shard may be taken in part, always its beginning.
 
     Returns the columns of docs and size (words), source_size, target (of the source) and taken (repeats counted, at
-    most ``most`` times size). Columns of docs with these names are replaced. Null texts and texts without words have
-    size 0 and are never taken. Reruns give the same result; documents that share an id are told apart by size. The
-    totals per source and shard, one row for some million words, are all that reaches Spark's driver.
+    most ``most`` times size). Columns of docs with these four names are replaced. Null texts and texts without words
+    have size 0 and are never taken. Reruns give the same result; rows that share an id are told apart by their texts,
+    and equal rows each count. An empty table gives an empty result. The totals per source and shard, one row for some
+    million words, are all that reaches Spark's driver.
     """
-    spark = docs.sparkSession
-    rows = docs.drop("size", "source_size", "target", "taken", "_words", "_quota", "_shard", "_key", "_name", "_order",
-                     "_source", "_shards")
-    name = F.col("source").cast("string")
-    totals = rows.select(name.alias("name"), word_count(F.col("text")).alias("n")).groupBy("name").agg(F.sum("n")).collect()
-    counts = spark.createDataFrame([(source, min(MOST_SHARDS, math.ceil((n or 0) / SHARD_WORDS)) or 1) for source, n in totals],
-                                   "_source string, _shards long")
-    drawn = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    rows = (rows.withColumns({"size": word_count(F.col("text")), "_order": drawn,
-                              "_name": name})
-            .join(F.broadcast(counts), F.col("_name").eqNullSafe(F.col("_source")))
-            .withColumn("_shard", F.pmod(F.shiftright("_order", 8), F.col("_shards"))).drop("_source", "_shards"))
-    shards = rows.groupBy("_name", "_shard").agg(F.sum("size").alias("n")).collect()
-    shards = sorted(shards, key=lambda r: (r["_name"] is None, r["_name"] or "", r["_shard"]))
-    names = list(dict.fromkeys(r["_name"] for r in shards))
-    sizes = dict.fromkeys(names, 0)
-    for r in shards:
-        sizes[r["_name"]] += r["n"]
-    targets = dict(zip(names, target_words(list(sizes.values()), [weights[i % len(weights)] for i in range(len(names))],
-                                           most)))
-    votes = [targets[r["_name"]] * r["n"] / max(1, sizes[r["_name"]]) for r in shards]
-    quotas = apportion(votes, round(sum(votes) / block))
-    plan = [(r["_name"], r["_shard"], r["n"], sizes[r["_name"]], targets[r["_name"]], min(q * block, int(most * r["n"])))
-            for r, q in zip(shards, quotas)]
-    plan = spark.createDataFrame(plan, "_key string, _part long, _words long, source_size long, target double, _quota long")
-    before = F.sum("size").over(Window.partitionBy("_name", "_shard").orderBy("_order", "doc_id", "size")
-                                .rowsBetween(Window.unboundedPreceding, -1))
-    joined = rows.withColumn("_before", F.coalesce(before, F.lit(0))).join(
-        plan, F.col("_name").eqNullSafe(F.col("_key")) & (F.col("_shard") == F.col("_part")))
-    rounds = F.when(F.col("_words") > 0, F.floor(F.col("_quota") / F.col("_words"))).otherwise(F.lit(0))
-    rest = F.greatest(F.lit(0), F.least("size", F.col("_quota") - rounds * F.col("_words") - F.col("_before")))
-    kept = [c for c in docs.columns if c in rows.columns and c not in ("size",)]
-    return joined.select(*kept, "size", "source_size", "target",
-                         (rounds * F.col("size") + rest).cast("long").alias("taken"))
+    mix = _mixed(docs, weights, most, block, seed)
+    return mix.select(*[f"row.`{c}`" for c in docs.columns if c not in ("size", "source_size", "target", "taken")],
+                      "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as often as ``mix_sources`` takes it, with the columns of docs.
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3, block: int = 64,
+                    seed: int = 42) -> DataFrame:
+    """The mix itself: each document as often as ``mix_sources`` takes it, with the columns of docs, whatever their names.
 
     A document taken in part gives one row more, with the first words of its text and, if there is such a column,
-    n_chars set to their length.
+    n_chars set to their length. Documents without words are not in the mix.
     """
-    mix = mix_sources(docs, **options)
-    whole = F.floor(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    mix, size = _mixed(docs, weights, most, block, seed), F.greatest("size", F.lit(1))
+    whole = F.floor(F.col("taken") / size).cast("int")
     part = (F.col("taken") - whole * F.col("size")).cast("int")
-    words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
+    words = F.regexp_extract_all("row.text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
     begun = F.when(part > 0, F.array(F.array_join(F.slice(words, 1, part), ""))).otherwise(F.array().cast("array<string>"))
-    texts = F.concat(F.array_repeat("text", whole), begun)
-    out = mix.withColumn("text", F.explode(texts))
+    out = mix.select("row", F.explode(F.concat(F.array_repeat("row.text", whole), begun)).alias("mixed"))
+    new = {"text": F.col("mixed")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        new["n_chars"] = F.length("mixed").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -153,6 +153,22 @@ def test_mix(spark, data_root, folder, monkeypatch):
     assert {i: n for i, n in out.items() if n} == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "text", "source", "_key", "key", "name", "row", "size", "taken", "target", "words", "odd.name"]
+    docs = spark.createDataFrame([(i, "a b c", None, *(f"{n}{i}" for n in names[3:])) for i in range(4)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names[3:]))
+    mix = mixing.mixed_documents(docs)
+    assert mix.columns == names
+    assert sorted(mix.collect()) == sorted(docs.collect())  # one source: every document once
+    assert mixing.mix_sources(docs).agg(F.sum("taken")).first()[0] == 12
+
+
+def test_a_mix_of_few_words_is_whole(spark):
+    docs = rows(spark, [(1, "only three words"), (2, None)])
+    assert [tuple(r) for r in mixing.mixed_documents(docs).select("doc_id", "text").collect()] == [(1, "only three words")]
+    assert mixing._quotas([10, 90, 30], 64) == [0, 128, 2] and mixing._quotas([0, 0], 64) == [0, 0]
+
+
 def test_mix_small(spark):
     texts = [(1, "a b c", None), (2, None, "b"), (None, "x " * 500, "a"), (3, "y\n" * 700, "a"), (3, "y\n" * 700, "a")]
     found = mixing.mix_sources(rows(spark, texts)).collect()
@@ -216,6 +232,13 @@ def test_short_items_match_whole_words(spark):
     assert {r.doc_id for r in clean.collect()} == {11, 12, 15, 16}
 
 
+def test_short_items_allow_their_share_of_edits(spark):
+    bench = spark.createDataFrame([(1, "how many moons has mars"), (2, "who won the cup")], "item_id long, text string")
+    texts = [(1, "How many moans has Mars?"), (2, "how many noons had mars"), (3, "who won the cap"), (4, "who won the cup")]
+    found = decontamination.benchmark_matches(rows(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 1, 1), (4, 2, 0)]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     scores = jobs.toxicity_scores(spark, data).where("held_out").join(jobs.table(spark, data, "labels"), "doc_id")
