@@ -33,8 +33,10 @@ WORD_HAN_SPLIT = (
 # White space for URL ends: Unicode white space, U+001C-U+001F and the no-break spaces.
 _URL_SPACE = r"\p{javaWhitespace}\x{85}\x{A0}\x{2007}\x{202F}"
 URL = r"https?://(?:[^" + _URL_SPACE + r"<>\"]*[^" + _URL_SPACE + r"<>\".,;!?)])?"
-# An address starts where its run of characters starts, or right after the last match.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+\-]))[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*(?<=[A-Za-z])"
+# An address starts where its run of characters starts, or right after the last match. Its host is read in stretches that
+# end in a letter, so that no match has to be given back, however long the host is.
+EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+\-]))[A-Za-z0-9._%+\-]++@(?=[A-Za-z0-9\-])"
+         r"(?:(?:[0-9\-]++|\.(?=[A-Za-z0-9\-]))*+[A-Za-z]++)++")
 
 # Letter-to-ASCII replacements that canonical decomposition does not provide:
 # ligatures and letters with a stroke, as used by ASCII folding.

@@ -1,5 +1,6 @@
 """Hand-worked analysis cases."""
 
+import time
 import unicodedata
 
 import pytest
@@ -68,6 +69,41 @@ def test_html_strip(spark):
     assert _one(spark, markup.html_strip, html) == "\na & b\n<br>''&bogus;\nzé"
 
 
+@pytest.mark.parametrize("html, expected", [
+    ("a<p-x>b</p-x>c<P\n>d<br/>e<tr", "abc\nd\ne<tr"),
+    ("a<!-- b --> c <!-- d", "a c <!-- d"),
+    ("<!-->x-->y<!-- z -- > <b>w</b>", "y w"),
+    ("a<STYLE x='>'>b</style >c</style>d<script>e</scripts><i>f", "acdef"),
+    ("<script>a<style>b</script>c</style>d", "cd"),
+    ("<style><script></style>a<script-x>b</script-x>", "ab"),
+    ("1 < 2 > 0 <a <b> c", "1 < 2 > 0  c"),
+])
+def test_html_strip_cases(spark, html, expected):
+    assert _one(spark, markup.html_strip, html) == expected
+
+
+@pytest.mark.parametrize("part", ["<!--", "<a", "<script>", "<style x ", "<p-x>", "<!-- -->", "x</script>"])
+def test_html_strip_of_long_faulty_markup(spark, part):
+    started = time.monotonic()
+    _one(spark, markup.html_strip, part * (200_000 // len(part)))
+    assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize("host, found", [
+    ("a." * 100_000 + "b", True), ("a1-" * 70_000 + "b.9", True), ("9." * 100_000, False), ("a" * 200_000, True)])
+def test_very_long_mail_hosts(spark, host, found):
+    tokens = _one(spark, text.url_email_tokens, f"me@{host}")
+    assert (tokens[0] == "me@" + host.removesuffix(".9")) == found
+
+
+def test_mail_hosts_end_in_their_last_letter(spark):
+    hosts = ["a.b", "a..b", ".a", "a.1b2.3", "-a-.b-", "a.b.", "1.2", "a-.-", "x.y1.z"]
+    want = ["a.b", "a", None, "a.1b", "-a-.b", "a.b", None, "a", "x.y1.z"]
+    for host, end in zip(hosts, want):
+        mails = [t for t in _one(spark, text.url_email_tokens, f"me@{host} ") if "@" in t]
+        assert mails == ([f"me@{end}"] if end else [])
+
+
 def test_char_mapping_longest_first_single_pass(spark):
     rules = [("&", " and "), ("C++", "cplusplus"), ("C", "see"), ("and", "AND")]
     assert _one(spark, lambda c: markup.char_mapping(c, rules), "C++ & C c#") == "cplusplus  and  see c#"
