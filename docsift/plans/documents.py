@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docsift import KEY
 from docsift.functions import analyzers as A
+from docsift.operators.inner_hits import InnerHits, attach
 from docsift.operators.ranking import global_rank, key_order, number_partitions, sort_value, top_per_group
 from docsift.operators.tokens import tokenize_per_row
 from docsift.plans.search import ts
@@ -164,6 +165,22 @@ def inner_hits(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
             .select(*KEY, F.col("rank").cast("int"), "comment_id", "votes", "total", "max_votes"))
 
 
+COMMENT_CONTEXT = InnerHits("article", "parent", ("title",), inner=(
+    InnerHits("best_replies", "replies", ("author", "text", "votes"), by="votes"),))
+
+
+def comment_context(spark: SparkSession, data_dir: str, min_votes: int = 100) -> DataFrame:
+    """Much-voted comments with their article and, inside that, the article's three best replies."""
+    comments = news.comments(spark, data_dir, "parent_id", "votes").where(F.col("votes") >= min_votes)
+    found = attach(comments, COMMENT_CONTEXT, {"parent": news.articles(spark, data_dir, "title", "replies")})
+    article = F.col("article.hits")[0]
+    replies = F.transform(article["best_replies"]["hits"], lambda r: F.struct(
+        r["position"].alias("reply_pos"), r["author"].alias("author"), r["text"].alias("text"), r["votes"].alias("votes")))
+    return found.where("article.total > 0").select(
+        *KEY, "votes", article["doc_id"].alias("article_id"), article["title"].alias("title"),
+        article["best_replies"]["total"].alias("n_replies"), replies.alias("replies"))
+
+
 # --- reading several indexes ---------------------------------------------------------
 
 def _glob_to_like(pattern: str) -> str:
@@ -404,6 +421,17 @@ SELECT a.index_name, a.doc_type, a.doc_id FROM articles a
 WHERE EXISTS (SELECT 1 FROM comments c WHERE c.index_name = a.index_name AND c.parent_id = a.doc_id
               AND c.votes >= 100)"""
 HAS_NO_CHILD_SQL = HAS_CHILD_SQL.replace("WHERE EXISTS", "WHERE NOT EXISTS")
+COMMENT_CONTEXT_SQL = """
+WITH r AS (SELECT index_name, doc_id, unnest(replies) AS r, generate_subscripts(replies, 1) - 1 AS pos FROM articles),
+     n AS (SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY r.votes DESC NULLS LAST, pos) AS place,
+                  count(*) OVER (PARTITION BY index_name, doc_id) AS n FROM r WHERE r IS NOT NULL),
+     best AS (SELECT index_name, doc_id, any_value(n) AS n, list(struct_pack(
+                reply_pos := pos::INTEGER, author := r.author, text := r.text, votes := r.votes) ORDER BY place) AS replies
+              FROM n WHERE place <= 3 GROUP BY index_name, doc_id)
+SELECT c.index_name, c.doc_type, c.doc_id, c.votes, a.doc_id AS article_id, a.title, coalesce(b.n, 0) AS n_replies,
+       coalesce(b.replies, []) AS replies
+FROM comments c JOIN articles a ON a.index_name = c.index_name AND a.doc_id = c.parent_id
+LEFT JOIN best b ON b.index_name = a.index_name AND b.doc_id = a.doc_id WHERE c.votes >= 100"""
 NESTED_INNER_HITS_SQL = """
 WITH r AS (SELECT index_name, doc_type, doc_id, unnest(replies) AS r, generate_subscripts(replies, 1) - 1 AS reply_pos
            FROM articles),

@@ -18,11 +18,13 @@ from docsift import KEY
 from docsift.functions import analyzers as A
 from docsift.functions import text
 from docsift.operators.calls import SearchCall, SortBy, answer_all
+from docsift.operators.declared import search_text_fields, text_fields
 from docsift.operators.ranking import top_per_group
 from docsift.operators.scoring import query_terms, score_published_terms, score_single_query
 from docsift.operators.terms import read_index
 from docsift.plans import writes
 from docsift.sources import news
+from docsift.sources.tables import config_rows
 
 # Default query strings of the ready-to-run jobs.
 MATCH_QUERY = "Sheabootron veawiwang the"
@@ -138,6 +140,16 @@ def search_page(spark: SparkSession, data_dir: str, q: str = MATCH_QUERY,
     return out.select("rank", *KEY, "score", "title", "total")
 
 
+SITE_QUERY = "On với für"
+
+
+def site_search(spark: SparkSession, data_dir: str, q: str = SITE_QUERY) -> DataFrame:
+    """Every article and comment that mentions a word of q, and in which field. The declared mapping decides which fields
+    are searched and how texts and query are analyzed."""
+    fields = text_fields(config_rows(news.field_specs(spark, data_dir)), A.AnalysisRules.from_table(news.rules(spark, data_dir)))
+    return search_text_fields({"article": news.articles(spark, data_dir), "comment": news.comments(spark, data_dir)}, fields, q)
+
+
 # The ready-to-run calls: popular articles by their best reply, much-voted comments, and a ranked search.
 SEARCH_CALLS = (
     SearchCall("a", indexes=("news-en-v1", "news-fr-v1"), types=("article",), where="views >= 100",
