@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from docsift.llm.storage import stored
 from docsift.llm.words import word_count
 
 SHARD_WORDS = 2_000_000
@@ -69,6 +70,7 @@ def _mixed(docs: DataFrame, weights: tuple[float, ...], most: float, block: int,
     totals = rows.groupBy("name").agg(F.sum("size")).collect()
     counts = spark.createDataFrame([(source, min(MOST_SHARDS, math.ceil((n or 0) / SHARD_WORDS)) or 1) for source, n in totals],
                                    "source string, shards long")
+    counts = stored(counts, "sources")  # Spark knows the size of a stored table and sends a small one to all tasks
     rows = (rows.join(counts, F.col("name").eqNullSafe(F.col("source")))
             .withColumn("shard", F.pmod(F.shiftright("drawn", 8), F.col("shards"))).drop("source", "shards"))
     shards = rows.groupBy("name", "shard").agg(F.sum("size").alias("n")).collect()
@@ -83,6 +85,7 @@ def _mixed(docs: DataFrame, weights: tuple[float, ...], most: float, block: int,
     plan = [(r["name"], r["shard"], r["n"], sizes[r["name"]], targets[r["name"]], min(quota, int(most * r["n"])))
             for r, quota in zip(shards, _quotas(votes, block))]
     plan = spark.createDataFrame(plan, "key string, part long, words long, source_size long, target double, quota long")
+    plan = stored(plan, "quotas")
     before = F.sum("size").over(Window.partitionBy("name", "shard").orderBy("drawn", "doc_id", "size", "text_hash")
                                 .rowsBetween(Window.unboundedPreceding, -1))
     joined = rows.withColumn("before", F.coalesce(before, F.lit(0))).join(
