@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job relies on: timestamps in UTC, adaptive execution with skew
 # handling so a hot key does not pin one task.
@@ -35,6 +36,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """The files of a table as a stream, also those that arrive later."""
+    configure(spark)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A table stored as a single file is streamed through a pattern naming it,
+    # with the data folder as the base path.
+    return reader.option("basePath", data_dir).parquet(table_path(data_dir, name) + "*")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and output tables, from
     ``spark.checkpoint.dir``. Without it a session on one machine gets a
