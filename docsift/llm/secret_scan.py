@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -11,7 +14,9 @@ from pyspark.sql import functions as F
 
 from docsift.llm.storage import stored
 
-CONTEXT = 48
+CONTEXT = 8  # words kept from before a candidate
+NEAR = 3  # of these, the words that are searched for hints
+COMMON_WORDS = 1000  # the most frequent words of the texts that join the dictionary
 
 #: Common parts of names, paths and identifiers, which random strings hardly contain.
 DICTIONARY = (
@@ -42,30 +47,52 @@ VALUE = "|".join([r"(?<=\\[\"'])[^\"'\\\r\n]++(?=\\)",
                   rf"(?:(?!{VALUE_END})\S)++"])
 #: Up to the value; one that is itself an assignment gives way to the inner one.
 ASSIGNED = rf"{ASSIGNMENT}(?![\"'`{{\[(]*+(?:\s|{ASSIGNMENT}))(?:\"{{3}}|'{{3}}|\\?[\"'`])?+"
-#: Long strings with a digit, wherever they stand. They end where an assignment begins.
+#: Strings unlike a word, wherever they stand: 8 characters or more with a digit or a capital after a small letter, and any
+#: of 24. They end where an assignment begins.
 PLAIN = rf"[A-Za-z_\-]|[+/=](?!{ASSIGNMENT})"
-RUN = rf"(?<![A-Za-z0-9+/=_\-])(?=(?:{PLAIN})*+[0-9])(?:[0-9]|{PLAIN}){{16,}}+"
+UNLIKE_WORDS = rf"(?:{PLAIN})*+[0-9]|(?:(?![a-z][A-Z])(?:{PLAIN}))*+[a-z][A-Z]|(?:{PLAIN}){{24}}"
+RUN = rf"(?<![A-Za-z0-9+/=_\-])(?=[A-Za-z0-9+/=_\-]{{8}})(?={UNLIKE_WORDS})(?:[0-9]|{PLAIN}){{8,}}+"
 CANDIDATE = rf"{ASSIGNED}(?:{VALUE})|{RUN}"
 #: All from the last candidate to the next one, and that one. The empty group is set if it is an assigned value.
 NEXT = rf"\G((?s:.*?)(?:{ASSIGNED}()|(?={RUN})))(\2(?:{VALUE})|(?!\2){RUN})"
 
 
+def _last_words(text: Column, count: int) -> Column:
+    """The end of a text from its count-th last word on. Read backwards, which takes linear time."""
+    return F.reverse(F.regexp_extract(F.reverse(text), rf"^((?:\s*+\S++){{0,{count}}}+)", 1))
+
+
 def candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     """Strings that may be secrets: what is assigned to a name with a secret word in it, whatever its length and
-    characters, and elsewhere strings of at least 16 letters, digits and + / = _ - with a digit in them.
+    characters, and elsewhere strings of letters, digits and + / = _ - that do not look like a word.
 
-    Returns doc_id, path, nth (from 0, in the order of the text), before (up to 48 characters) and candidate.
+    Those have at least 8 characters with a digit or a capital after a small letter among them, or at least 24. Returns
+    doc_id, path, nth (from 0, in the order of the text), before (the last words since the previous candidate, of any
+    length) and candidate.
     """
     found = F.arrays_zip(F.regexp_extract_all("text", F.lit(NEXT), F.lit(1)).alias("before"),
                          F.regexp_extract_all("text", F.lit(NEXT), F.lit(3)).alias("candidate"))
     rows = docs.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.coalesce(path if path is not None else F.lit(""), F.lit("")).alias("path"),
         F.posexplode(found).alias("nth", "found"))
-    return rows.select("doc_id", "path", "nth", F.right("found.before", F.lit(CONTEXT)).alias("before"),
+    return rows.select("doc_id", "path", "nth", _last_words(F.col("found.before"), CONTEXT).alias("before"),
                        F.col("found.candidate").alias("candidate"))
 
 
-def _features() -> dict[str, Column]:
+def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> list[str]:
+    """The words of 4 to 20 letters a-z that most documents hold; ties go by the alphabet."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z])[a-z]{4,20}+(?![a-z])"), F.lit(0)))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the longest of the words that stands at a place. Words are looked up by their first letter."""
+    groups = groupby(sorted(set(words), key=lambda w: (w[0], -len(w), w)), key=lambda w: w[0])
+    return "|".join(f"{first}(?:{'|'.join(w[1:] for w in group)})" for first, group in groups)
+
+
+def _features(dictionary: Iterable[str]) -> dict[str, Column]:
     text, before = F.col("candidate"), F.col("before")
     length = F.greatest(F.length(text), F.lit(1)).cast("double")
     changes = {  # character transitions
@@ -74,13 +101,12 @@ def _features() -> dict[str, Column]:
         "syllables": r"(?i)(?<=[bcdfghjklmnpqrstvwxz])(?=[aeiouy])",
         "marks": r"[+/=_\-]",
     }
-    last = F.regexp_extract(before, r"(?s)(\S*\s+\S*\s*\S{0,3})$", 1)
-    near = F.when(last == "", before).otherwise(last)
+    near = _last_words(before, NEAR)
     return {
         "length": length,
         **{name: F.regexp_count(text, F.lit(pattern)) / length for name, pattern in changes.items()},
         "letters": F.regexp_count(text, F.lit("[A-Za-z]")) / length,
-        "dictionary": 1 - F.length(F.regexp_replace(F.lower(text), "|".join(sorted(DICTIONARY, key=len)[::-1]), "")) / length,
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower(text), _any_of(dictionary), "")) / length,
         "test_path": F.col("path").rlike(TEST_PATH).cast("double"),
         "secret_word": (near.rlike(SECRET_WORDS) | before.rlike(rf"{ASSIGNMENT}[\"'`]?$")).cast("double"),
         "public_word": near.rlike(PUBLIC_WORDS).cast("double"),
@@ -94,14 +120,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame, path: Column | None = Non
 
     ``findings`` are labelled findings of earlier scans: path, before, candidate and secret (1 or 0; other values are
     ignored). A random forest learns from about ``most`` of them, drawn by hash, which marks of a string and its
-    surroundings tell secrets from false positives: length, character transitions, share covered by dictionary words,
-    path and neighbouring words. ``path`` is the column of docs that says where a text comes from.
+    surroundings tell secrets from false positives: length, character transitions, share covered by dictionary words (the
+    most common ones of the texts and usual parts of names), path and neighbouring words. ``path`` is the column of docs that says where a text comes from.
 
     Returns doc_id, nth, candidate, before, probability and secret (probability of at least 0.5). Null and empty texts
     have no candidates; repeated rows are scanned each. If all findings have one label, every candidate gets it;
     without findings the probability is null and every candidate counts as a secret.
     """
-    features = _features()
+    features = _features([*DICTIONARY, *common_words(docs)])
     findings = (findings.where(F.col("secret").isin(0, 1))
                 .select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("path", "before", "candidate")),
                         F.col("secret").cast("double").alias("label")))

@@ -309,14 +309,31 @@ def test_assigned_values_are_candidates(spark):
         'password = ""; user = "me"': [],
         "author: Somebody": [],
         "a secret place": [],
-        "token" * 20000: [],
+        "token" * 20000: ["token" * 20000],
+        "use kQzLpWvTxNbRcMdSfGhJyUeOaIqXwZrTkPlMnBvCxZsDfe or aB3dE5gH7jK": [
+            "kQzLpWvTxNbRcMdSfGhJyUeOaIqXwZrTkPlMnBvCxZsDfe", "aB3dE5gH7jK"],
+        "qzkvxjwpmtbrcldsfghynueo and Internationally known, ABCDEFGH": ["qzkvxjwpmtbrcldsfghynueo"],
+        "since 2021, all-or-nothing": [],
         "password: " + "x!" * 50000: ["x!" * 50000],
     }
     texts = list(want)
     found = secret_scan.candidates(rows(spark, list(enumerate(texts)))).orderBy("doc_id", "nth").collect()
     got = {text: [r.candidate for r in found if r.doc_id == i] for i, text in enumerate(texts)}
     assert got == want
-    assert all(len(r.before) <= 48 and r.before + r.candidate in texts[r.doc_id] for r in found)
+    assert all(len(r.before.split()) <= 8 and r.before + r.candidate in texts[r.doc_id] for r in found)
+
+
+def test_words_before_a_candidate_may_be_long(spark):
+    """All strings are made up for the test; none is a credential."""
+    texts = [(1, f"a b c d e secret {'x.' * 500} = f, k3k3k3k3k3"), (2, "y." * 50000 + " k3k3k3k3k3"), (3, "k3k3k3k3k3")]
+    found = {r.doc_id: r.before for r in secret_scan.candidates(rows(spark, texts)).collect()}
+    assert found == {1: texts[0][1][2:-10], 2: texts[1][1][:-10], 3: ""}
+
+
+def test_common_words(spark):
+    docs = rows(spark, [(1, "Word word, word other"), (2, "word été abc thing"), (3, None), (4, ""), (5, "thing " + "x" * 50000)])
+    assert secret_scan.common_words(docs, 3) == ["thing", "word", "other"]
+    assert secret_scan.common_words(docs.where("doc_id = 3")) == []
 
 
 def test_archives_round_trip(spark, monkeypatch):
