@@ -81,7 +81,8 @@ def score_single_query(docs: DataFrame, value: Column, analyzer: Callable[[Colum
     if not terms:
         return empty
     toks = F.transform(analyzer(value), lambda t: t.getField("term"))
-    per_doc = docs.select(*key, toks.alias("_toks")).select(
+    # As a generated column the tokens are computed once; a filter on their number would otherwise analyze the field again.
+    per_doc = docs.select(*key, F.explode(F.array(toks)).alias("_toks")).select(
         *key, F.size("_toks").alias("dl"),
         *[
             F.size(F.filter("_toks", _term_test(t, prefix_match))).alias(f"tf{i}")

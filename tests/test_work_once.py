@@ -1,10 +1,15 @@
 """Costly steps that several results need are planned once."""
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import analyzers as A
 from docsift.operators import terms as T
+from docsift.operators.scoring import score_single_query
+from docsift.plans import writes
+from docsift.streaming import live_migration as live
 
 MARK = "~seen~"
 
@@ -26,3 +31,8 @@ def test_terms_analyze_a_field_once(spark):
     assert _plan(T.field_terms(_titles(spark), "title", _marked)).count(MARK) == 1
     found = T.field_terms(_titles(spark), "title", A.icu).collect()
     assert sorted((r.doc_id, r.term, r.tf, r.dl) for r in found) == [("1", "cafe", 1, 3), ("1", "the", 2, 3)]
+
+
+def test_a_search_analyzes_once_for_statistics_and_once_for_matches(spark):
+    hits = score_single_query(_titles(spark), F.col("title"), _marked, ["the"])
+    assert _plan(hits).count(MARK) == 2
