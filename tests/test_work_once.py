@@ -36,3 +36,10 @@ def test_terms_analyze_a_field_once(spark):
 def test_a_search_analyzes_once_for_statistics_and_once_for_matches(spark):
     hits = score_single_query(_titles(spark), F.col("title"), _marked, ["the"])
     assert _plan(hits).count(MARK) == 2
+
+
+def test_refresh_applies_the_actions_before_the_analysis(spark, data_root, monkeypatch):
+    analyzed, terms = [], T.article_terms
+    monkeypatch.setattr(T, "article_terms", lambda docs, rules: analyzed.append(docs) or terms(docs, rules))
+    writes.refresh_terms_incremental(spark, os.path.join(data_root, "sf0.001"))
+    assert len(analyzed) == 2 and not any("Aggregate" in _plan(docs) for docs in analyzed)
