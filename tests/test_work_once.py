@@ -43,3 +43,13 @@ def test_refresh_applies_the_actions_before_the_analysis(spark, data_root, monke
     monkeypatch.setattr(T, "article_terms", lambda docs, rules: analyzed.append(docs) or terms(docs, rules))
     writes.refresh_terms_incremental(spark, os.path.join(data_root, "sf0.001"))
     assert len(analyzed) == 2 and not any("Aggregate" in _plan(docs) for docs in analyzed)
+
+
+def test_a_batch_of_writes_is_applied_once(spark, data_root, monkeypatch, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    copied, copy = [], live.copy_articles
+    monkeypatch.setattr(live, "copy_articles", lambda spark, data, docs: copied.append(docs) or copy(spark, data, docs))
+    job = live.LiveMigration(spark, data_dir, str(tmp_path))
+    job.copy()
+    job.follow()
+    assert len(copied) == 1 and "Aggregate" not in _plan(copied[0])
