@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import analyzers as A
+from docsift.functions import markup
 from docsift.operators import terms as T
 from docsift.operators.scoring import score_single_query
 from docsift.plans import writes
@@ -53,3 +54,13 @@ def test_a_batch_of_writes_is_applied_once(spark, data_root, monkeypatch, tmp_pa
     job.copy()
     job.follow()
     assert len(copied) == 1 and "Aggregate" not in _plan(copied[0])
+
+
+def test_mapping_matches_only_what_it_replaces(spark):
+    rules = [("&", " and "), ("C++", "cplusplus"), ("c#", "C++"), ("…", "..."), ("½", "")]
+    texts = ["&C++c#…", "c & C", "½", "cc##C+++", "a\nb", "", None]
+    docs = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string").repartition(2)
+    found = docs.select("n", markup.char_mapping(F.col("t"), rules).alias("t"))
+    assert [r.t for r in found.orderBy("n").collect()] == [
+        " and cplusplusC++...", "c  and  C", "", "cC++#cplusplus+", "a\nb", "", None]
+    assert "[^" not in _plan(found)  # no pattern runs over the text between
