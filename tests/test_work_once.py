@@ -10,6 +10,7 @@ from docsift.functions import markup
 from docsift.operators import terms as T
 from docsift.operators.scoring import score_single_query
 from docsift.plans import writes
+from docsift.streaming import autocomplete
 from docsift.streaming import live_migration as live
 
 MARK = "~seen~"
@@ -64,3 +65,17 @@ def test_mapping_matches_only_what_it_replaces(spark):
     assert [r.t for r in found.orderBy("n").collect()] == [
         " and cplusplusC++...", "c  and  C", "", "cC++#cplusplus+", "a\nb", "", None]
     assert "[^" not in _plan(found)  # no pattern runs over the text between
+
+
+def test_a_batch_stores_each_day_in_one_file(spark, tmp_path):
+    # Requests made up for the test.
+    rows = [(n, f"s{n % 3}", f"2026-01-0{n % 4 + 1} 00:00:0{n % 10}", "a", "t") for n in range(40)]
+    batch = spark.createDataFrame(rows, "request_id long, session_id string, ts string, query string, target string")
+    app = autocomplete.SearchAsYouType(spark, str(tmp_path), search=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many tasks write as with a large batch
+    try:
+        app.process_batch(batch.withColumn("ts", F.to_timestamp("ts")), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    days = list((tmp_path / "store" / "batch=0").glob("day=*"))
+    assert len(days) == 4 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
