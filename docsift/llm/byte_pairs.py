@@ -29,7 +29,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 MERGED_BYTES = 1 << 20  # different new words that are merged together
 KNOWN_BYTES = 64 << 20  # words that a task keeps for its next slices, with their ids
-GAP = -1  # stands between words
+LISTED_CHARS = 1 << 20  # of a text whose words are listed at once
+GAP = -1  # stands between words, and for pairs that don't merge
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -65,19 +66,24 @@ class Merges:
         due = values.tolist()  # sorted, which a heap may be
         places = defaultdict(list, zip(due, (part.tolist() for part in np.split(at, edges[1:]))))
         tokens, after, before = self.single[text].tolist(), list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+        pairs = [*first.tolist(), GAP]  # what each token and the next one become
         merged = self.of.get
         while due:
             token = heappop(due)
             waiting = sorted(places.pop(token))  # the leftmost of overlapping places goes first
             earlier = False
             for n, at in enumerate(waiting):
-                right = after[at]
-                if merged((tokens[at], tokens[right])) != token:
+                if pairs[at] != token:
                     continue  # an earlier merge took one of the two
+                right = after[at]
                 left, beyond = before[at], after[right]
                 tokens[at], tokens[right], after[at], before[beyond] = token, GAP, beyond, at
-                for place, new in ((left, merged((tokens[left], token))), (at, merged((token, tokens[beyond])))):
-                    if new is not None:
+                previous, following = tokens[left], tokens[beyond]
+                pairs[right] = GAP
+                pairs[left] = one = GAP if previous == GAP else merged((previous, token), GAP)
+                pairs[at] = two = GAP if following == GAP else merged((token, following), GAP)
+                for place, new in ((left, one), (at, two)):
+                    if new != GAP:
                         if new not in places:
                             heappush(due, new)
                             earlier = earlier or new < token
@@ -126,11 +132,17 @@ class Encoder:
         """The ids of each text."""
         if self.held > KNOWN_BYTES:
             self._forget()
-        first, number, word = len(self.numbers), self.numbers.__getitem__, methodcaller("group")
-        lists = [np.fromiter(map(number, map(word, self.pattern.finditer(text))), np.int32) for text in texts]
+        first, number = len(self.numbers), self.numbers.__getitem__
+        lists = [np.fromiter(map(number, self._words(text)), np.int32) for text in texts]
         self._learn(islice(self.numbers, first, None))
         return [self._ids(words) for words in lists]
 
+    def _words(self, text: str) -> Iterable[str]:
+        """The matches in a text: all at once, which is faster, or one by one where they would take much memory."""
+        if len(text) <= LISTED_CHARS and not self.pattern.groups:
+            return self.pattern.findall(text)
+        return map(methodcaller("group"), self.pattern.finditer(text))
+
     def _ids(self, words: np.ndarray) -> np.ndarray:
         starts, sizes = self.starts[words], self.starts[words + 1] - self.starts[words]
         ends = np.cumsum(sizes)
@@ -174,7 +186,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokens = None
         for batch in batches:
             tokens = tokens or {rank: token for token, rank in shared.value.items()}
-            data = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) if ids.is_valid else b"" for ids in batch["ids"]]
+            data = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch["ids"]]
             yield pa.record_batch([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "bytes"])
 
     return rest.mapInArrow(decode, schema)

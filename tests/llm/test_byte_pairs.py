@@ -36,6 +36,21 @@ def test_any_order_of_merges():
     assert [ids.tolist() for ids in Encoder(ranks, PATTERN).encode(texts)] == [encode(t) for t in texts]
 
 
+def test_known_pairs_are_not_looked_up_again():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    ranks = own_vocabulary()
+    merges = Encoder(ranks, PATTERN).merges
+    merges.of = Counted(merges.of)
+    assert merges.replay([b"ab", b"bc", b"aab"]) == [[ranks[b"ab"]], [ranks[b"bc"]], [ranks[b"aab"]]]
+    assert merges.of.asked == 1  # only what a and ab become
+
+
 @needs_ranks
 def test_odd_rows_round_trip(spark):
     with open(RANK_FILE) as lines:
