@@ -35,6 +35,12 @@ def test_terms_analyze_a_field_once(spark):
     assert sorted((r.doc_id, r.term, r.tf, r.dl) for r in found) == [("1", "cafe", 1, 3), ("1", "the", 2, 3)]
 
 
+def test_terms_are_counted_where_texts_are_analyzed(spark):
+    docs = _titles(spark).withColumn("body", F.col("title"))
+    plan = _plan(T.article_terms(docs, A.AnalysisRules()))
+    assert plan.count("Aggregate") == 1 and plan.index("Generate") < plan.index("Aggregate")  # only texts are grouped
+
+
 def test_a_search_analyzes_once_for_statistics_and_once_for_matches(spark):
     hits = score_single_query(_titles(spark), F.col("title"), _marked, ["the"])
     assert _plan(hits).count(MARK) == 2
