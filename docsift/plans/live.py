@@ -16,12 +16,15 @@ TABLES = {"article": "articles", "comment": "comments"}
 FIELDS = {"article": (*news.ARTICLE_FIELDS, "reading_minutes"), "comment": news.COMMENT_FIELDS}
 
 
-def first_state(spark: SparkSession, data_dir: str, root: str) -> snapshots.Snapshot:
-    """The documents of a data folder, left where they are, with their terms; not yet published."""
-    analysis = A.AnalysisRules.from_table(news.rules(spark, data_dir))
-    terms = T.first_terms(T.article_terms(news.articles(spark, data_dir, "title", "body"), analysis), root)
-    documents = {name: table_path(data_dir, name) for name in TABLES.values()}
-    return snapshots.Snapshot(layers=(terms.layers[0] | documents,), whole=terms.whole)
+def _first_load(spark: SparkSession, root: str, stored_docs: snapshots.Snapshot, touched: DataFrame,
+                changed: dict[str, DataFrame], analysis: A.AnalysisRules) -> snapshots.Snapshot:
+    """The documents of a data folder, left where they are, with a layer of changed ones; not yet published. Texts are
+    analyzed after the change, so each only once, and all terms are in one layer."""
+    layer = {snapshots.CHANGED: snapshots.write_table(touched, root, "changed")}
+    layer |= {name: snapshots.write_table(rows, root, name) for name, rows in changed.items()}
+    articles = snapshots.read(spark, snapshots.Snapshot(layers=(*stored_docs.layers, layer)), "articles")
+    terms = T.first_terms(T.article_terms(articles.select(*KEY, "title", "body"), analysis), root)
+    return snapshots.Snapshot(layers=(*stored_docs.layers, layer | terms.layers[0]), whole=terms.whole)
 
 
 def _changed(stored_docs: DataFrame, loaded: DataFrame, doc_type: str) -> DataFrame:
@@ -46,16 +49,19 @@ def load(spark: SparkSession, data_dir: str, root: str) -> snapshots.Snapshot:
     snapshot = snapshots.latest(spark, root)
     published = bool(snapshot.layers)
     if not published:
-        snapshot = first_state(spark, data_dir, root)
+        snapshot = snapshots.Snapshot(layers=({name: table_path(data_dir, name) for name in TABLES.values()},))
     documents, _ = ingest.load(spark, data_dir, root)
     documents = documents.withColumn("extra", F.col("unmapped"))
     changed = {table: stored(_changed(snapshots.read(spark, snapshot, table), documents, doc_type), f"changed-{table}", root)
                for doc_type, table in TABLES.items()}
     touched = changed["articles"].select(*KEY).unionByName(changed["comments"].select(*KEY))
-    if touched.isEmpty():
-        return snapshot if published else snapshots.publish(spark, root, snapshot)
     analysis = A.AnalysisRules.from_table(news.rules(spark, data_dir))
-    snapshot = T.with_changed_terms(snapshot, root, touched, T.article_terms(changed["articles"], analysis), changed)
+    if not published:
+        snapshot = _first_load(spark, root, snapshot, touched, changed, analysis)
+    elif touched.isEmpty():
+        return snapshot
+    else:
+        snapshot = T.with_changed_terms(snapshot, root, touched, T.article_terms(changed["articles"], analysis), changed)
     return snapshots.publish(spark, root, snapshot)
 
 

@@ -9,7 +9,9 @@ from docsift.functions import analyzers as A
 from docsift.functions import markup
 from docsift.operators import terms as T
 from docsift.operators.scoring import score_single_query
+from docsift.plans import live as loading
 from docsift.plans import writes
+from docsift.sources import snapshots
 from docsift.streaming import autocomplete
 from docsift.streaming import live_migration as live
 
@@ -41,6 +43,23 @@ def test_terms_are_counted_where_texts_are_analyzed(spark):
     assert plan.count("Aggregate") == 1 and plan.index("Generate") < plan.index("Aggregate")  # only texts are grouped
 
 
+def test_repeated_keys_count_together_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(T, "TEXTS_AT_ONCE", 2)
+    rows = [("i", "t", key, text) for key, text in [("1", "a b a")] * 5 + [("2", "a"), ("3", None), ("4", "…"), ("5", "a a")]]
+    docs = spark.createDataFrame(rows, "index_name string, doc_type string, doc_id string, title string").coalesce(1)
+    found = T.field_terms(docs, "title", A.icu).collect()
+    assert sorted((r.doc_id, r.term, r.tf, r.dl) for r in found) == [
+        ("1", "a", 10, 3), ("1", "b", 5, 3), ("2", "a", 1, 1), ("5", "a", 2, 2)]
+
+
+def test_the_first_load_analyzes_each_article_once(spark, data_root, monkeypatch, tmp_path):
+    analyzed, terms = [], T.article_terms
+    monkeypatch.setattr(T, "article_terms", lambda docs, rules: analyzed.append(docs) or terms(docs, rules))
+    snapshot = loading.load(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    assert len(analyzed) == 1
+    assert "Join" not in _plan(snapshots.read(spark, snapshot, "terms"))  # no term belongs to a replaced text
+
+
 def test_a_search_analyzes_once_for_statistics_and_once_for_matches(spark):
     hits = score_single_query(_titles(spark), F.col("title"), _marked, ["the"])
     assert _plan(hits).count(MARK) == 2
